@@ -164,3 +164,34 @@ def rolling_time(df: DataFrame, keys: list[str], time_col: str, value_col: str,
              + F.coalesce(F.col(f"__far_s_{name}"), F.lit(0.0)) - F.col(f"__ref_s_{name}"))
         out += [n.cast("long").alias(f"{value_col}_n_{name}"), s.alias(f"{value_col}_sum_{name}")]
     return own.select(*[F.col(f"__row.{c}").alias(c) for c in original], *out)
+
+
+#: Buckets for global running totals; the bucket table is broadcast, so this bounds its size.
+RUNNING_BUCKETS = 256
+
+
+def running_totals(df: DataFrame, order_col: str, value_cols: list[str],
+                   buckets: int = RUNNING_BUCKETS) -> DataFrame:
+    """Add ``<c>_le``: the sum of ``c`` over all rows whose ``order_col`` is at
+    most this row's, for a table with distinct, non-null ``order_col`` values.
+
+    Rows are cut into at most ``buckets`` ranges at approximate quantiles;
+    range totals give each range's starting offset and a window inside each
+    range finishes the sum, so no task sees more than one range.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.stat.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
+    finite = [c for c in cuts if c not in (float("-inf"), float("inf"))] or [0.0]
+    splits = [float("-inf")] + finite + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="__rb",
+                          handleInvalid="keep").transform(df.withColumn(order_col, F.col(order_col).cast("double")))
+    totals = bucketed.groupBy("__rb").agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
+    before = Window.orderBy("__rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__rb", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                                      for c in value_cols])
+    inside = Window.partitionBy("__rb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    joined = bucketed.join(F.broadcast(offsets), "__rb", "inner")
+    return joined.select(*df.columns, *[(F.col(f"__o_{c}") + F.sum(c).over(inside)).alias(f"{c}_le")
+                                        for c in value_cols])
