@@ -295,13 +295,22 @@ def has_outcome(status: str = "status"):
     return F.col(status).isNotNull() & (F.col(status) != F.lit(OPEN_STATUS))
 
 
+#: Order of a shipment's records from newest: load time, then the other columns.
+LATEST_RECORD_ORDER = ["ingested_at", "origin", "destination", "carrier", "ship_date", "expected_delivery",
+                       "weight_kg", "status", "risk_score", "supplier_id"]
+
+
 def build_features(shipments: DataFrame, reports: DataFrame, block_rows: int = BLOCK_ROWS,
-                   bucket_micros: int = BUCKET_MICROS, outcome_flag: bool = False) -> DataFrame:
+                   bucket_micros: int = BUCKET_MICROS, outcome_flag: bool = False,
+                   latest_flag: bool = False) -> DataFrame:
     """Feature table: every shipment row with its label, calendar, rolling
     risk and supplier features, then zero-filled (times keep NULL).
 
     With ``outcome_flag`` a boolean ``has_outcome`` column, taken from the
-    status before filling, is appended for selecting labelled rows."""
+    status before filling, is appended for selecting labelled rows. With
+    ``latest_flag`` a boolean ``is_latest`` marks, per non-null shipment id,
+    the one row that is its latest record (greatest load time, then greatest
+    values; exact copies are told apart by their place in the carrier order)."""
     base = shipments.withColumn("disrupted", disrupted_flag("status").cast("int"))
     if outcome_flag:
         base = base.withColumn("has_outcome", has_outcome())
@@ -311,6 +320,12 @@ def build_features(shipments: DataFrame, reports: DataFrame, block_rows: int = B
     lagged = shipment_supplier_lags(attached, block_rows=block_rows, bucket_micros=bucket_micros,
                                     last_tie_break="__carrier_pos")
     extra = ["has_outcome"] if outcome_flag else []
+    if latest_flag:
+        newest = Window.partitionBy("shipment_id").orderBy(
+            *[F.desc_nulls_last(c) for c in LATEST_RECORD_ORDER], F.desc_nulls_last("__carrier_pos"))
+        lagged = lagged.withColumn("is_latest", F.col("shipment_id").isNotNull()
+                                   & (F.row_number().over(newest) == 1))
+        extra.append("is_latest")
     return fill_missing(lagged.select(*FEATURE_TABLE_COLUMNS, *extra), skip=("disrupted",))
 
 

@@ -41,30 +41,46 @@ def _order_exprs(order_cols: list[str]) -> list[Column]:
     return [F.asc_nulls_last(c) for c in order_cols]
 
 
-def row_positions(df: DataFrame, keys: list[str], order_cols: list[str], time_col: str,
-                  bucket_micros: int = BUCKET_MICROS, pos: str = "__pos") -> DataFrame:
+def row_positions(df: DataFrame, keys: list[str], order_cols: list, time_col: str | None = None,
+                  bucket_micros: int = BUCKET_MICROS, pos: str = "__pos", bucket: Column | None = None,
+                  keep_null_keys: bool = False) -> DataFrame:
     """Add ``pos``: the 0-based place of each row among the rows of its key when
-    sorted by ``order_cols`` (NULLs last). ``order_cols[0]`` must be
-    ``time_col`` so that buckets of ``time_col`` follow the order. Rows with a
-    NULL key get a NULL position."""
-    assert order_cols and order_cols[0] == time_col
-    bucket = F.coalesce(F.floor(epoch_micros(time_col) / F.lit(bucket_micros)).cast("long"),
-                        F.lit(_LAST_BUCKET))
-    keyed = df.where(~_any_null(keys)).withColumn("__bucket", bucket)
+    sorted by ``order_cols`` (names sort ascending with NULLs last; Columns are
+    used as given).
+
+    ``bucket`` must be a coarse, order-preserving key of the sort order: rows in
+    a lower bucket always sort first. By default it is the hour of ``time_col``
+    (which must then lead the order), with NULL times in a last bucket. Rows
+    with a NULL key get a NULL position unless ``keep_null_keys``.
+    """
+    if bucket is None:
+        first = order_cols[0]
+        assert time_col is not None and (first == time_col), "the time column must lead the order"
+        bucket = F.coalesce(F.floor(epoch_micros(time_col) / F.lit(bucket_micros)).cast("long"),
+                            F.lit(_LAST_BUCKET))
+    order = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_cols]
+    null_key = _any_null(keys) if keys and not keep_null_keys else F.lit(False)
+    keyed = df.where(~null_key).withColumn("__bucket", bucket)
     parts = keys + ["__bucket"]
     counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__bn"))
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     offsets = counts.withColumn(
         "__start",
-        F.sum("__bn").over(Window.partitionBy(*keys).orderBy("__bucket")
-                           .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__bn"),
+        F.sum("__bn").over(by_key.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        - F.col("__bn"),
     ).drop("__bn")
-    numbered = keyed.withColumn(
-        "__within", F.row_number().over(Window.partitionBy(*parts).orderBy(*_order_exprs(order_cols))) - 1)
-    placed = numbered.join(offsets, parts, "inner") \
-        .withColumn(pos, F.col("__start") + F.col("__within")) \
-        .drop("__start", "__within", "__bucket")
-    unkeyed = df.where(_any_null(keys)).withColumn(pos, F.lit(None).cast("long"))
-    return placed.unionByName(unkeyed)
+    numbered = keyed.withColumn("__within", F.row_number().over(Window.partitionBy(*parts).orderBy(*order)) - 1)
+    join_keys = parts
+    if keep_null_keys and keys:
+        from shiprisk.operators.aggregates import null_safe_join
+        placed = null_safe_join(numbered, offsets, join_keys, "inner")
+    else:
+        placed = numbered.join(offsets, join_keys, "inner")
+    placed = placed.withColumn(pos, F.col("__start") + F.col("__within")).drop("__start", "__within", "__bucket")
+    if keys and not keep_null_keys:
+        unkeyed = df.where(null_key).withColumn(pos, F.lit(None).cast("long"))
+        return placed.unionByName(unkeyed)
+    return placed
 
 
 def rolling_rows(positioned: DataFrame, keys: list[str], pos: str, halo: int,
