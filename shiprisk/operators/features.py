@@ -170,7 +170,8 @@ def _month_index(c):
     return (F.year(c) * 12 + F.month(c) - 1).cast("int")
 
 
-def attach_supplier_reports(shipments: DataFrame, reports: DataFrame) -> DataFrame:
+def attach_supplier_reports(shipments: DataFrame, reports: DataFrame,
+                            ship_dates: DataFrame | None = None) -> DataFrame:
     """As-of join: each shipment gets its supplier's latest report dated at or
     before the ship time (``report_date``, ``on_time_rate``, ``defect_rate``,
     ``avg_lead_time_days``), all NULL when none qualifies.
@@ -185,7 +186,7 @@ def attach_supplier_reports(shipments: DataFrame, reports: DataFrame) -> DataFra
     latest = latest_report_per_date(reports)
     nxt = Window.partitionBy("supplier_id").orderBy("report_date")
     intervals = latest.withColumn("valid_to", F.lead("report_date").over(nxt))
-    last_ship = shipments.agg(F.max("ship_date").alias("__last_ship"))
+    last_ship = (ship_dates if ship_dates is not None else shipments).agg(F.max("ship_date").alias("__last_ship"))
     bounded = intervals.join(F.broadcast(last_ship), how="cross") \
         .withColumn("__end", F.coalesce(F.col("valid_to"), F.greatest("__last_ship", "report_date")))
     months = F.explode(F.sequence(_month_index(F.col("report_date")), _month_index(F.col("__end"))))
@@ -223,12 +224,14 @@ ASOF LEFT JOIN best b ON s.supplier_id = b.supplier_id AND s.ship_date >= b.repo
 
 
 def shipment_supplier_lags(attached: DataFrame, block_rows: int = BLOCK_ROWS,
-                           bucket_micros: int = BUCKET_MICROS, last_tie_break: str | None = None) -> DataFrame:
+                           bucket_micros: int = BUCKET_MICROS, last_tie_break: str | None = None,
+                           count_source: DataFrame | None = None) -> DataFrame:
     """Previous shipment's attached on-time rate and the change in attached
     defect rate, per supplier in shipment order. Block-wise, so the supplier
     holding a tenth of all shipments is split across many tasks."""
     order = _sequence_order(attached) + ([last_tie_break] if last_tie_break else [])
-    positioned = row_positions(attached, ["supplier_id"], order, "ship_date", bucket_micros=bucket_micros)
+    positioned = row_positions(attached, ["supplier_id"], order, "ship_date", bucket_micros=bucket_micros,
+                               count_source=count_source)
     outputs = {
         "supplier_reliability_lag1": lambda w: F.lag("on_time_rate").over(w),
         "supplier_defect_trend": lambda w: F.col("defect_rate") - F.lag("defect_rate").over(w),
@@ -316,9 +319,11 @@ def build_features(shipments: DataFrame, reports: DataFrame, block_rows: int = B
         base = base.withColumn("has_outcome", has_outcome())
     base = temporal_features(base)
     base = rolling_risk(base, block_rows=block_rows, bucket_micros=bucket_micros, position_col="__carrier_pos")
-    attached = attach_supplier_reports(base, reports).drop("report_date", "avg_lead_time_days")
+    attached = attach_supplier_reports(base, reports, ship_dates=shipments.select("ship_date")) \
+        .drop("report_date", "avg_lead_time_days")
     lagged = shipment_supplier_lags(attached, block_rows=block_rows, bucket_micros=bucket_micros,
-                                    last_tie_break="__carrier_pos")
+                                    last_tie_break="__carrier_pos",
+                                    count_source=shipments.select("supplier_id", "ship_date"))
     extra = ["has_outcome"] if outcome_flag else []
     if latest_flag:
         newest = Window.partitionBy("shipment_id").orderBy(

@@ -43,7 +43,7 @@ def _order_exprs(order_cols: list[str]) -> list[Column]:
 
 def row_positions(df: DataFrame, keys: list[str], order_cols: list, time_col: str | None = None,
                   bucket_micros: int = BUCKET_MICROS, pos: str = "__pos", bucket: Column | None = None,
-                  keep_null_keys: bool = False) -> DataFrame:
+                  keep_null_keys: bool = False, count_source: DataFrame | None = None) -> DataFrame:
     """Add ``pos``: the 0-based place of each row among the rows of its key when
     sorted by ``order_cols`` (names sort ascending with NULLs last; Columns are
     used as given).
@@ -52,6 +52,10 @@ def row_positions(df: DataFrame, keys: list[str], order_cols: list, time_col: st
     a lower bucket always sort first. By default it is the hour of ``time_col``
     (which must then lead the order), with NULL times in a last bucket. Rows
     with a NULL key get a NULL position unless ``keep_null_keys``.
+
+    ``count_source`` may supply the same rows' keys and bucket columns from a
+    cheaper plan (for example the raw table when ``df`` is derived from it row
+    for row), so counting does not recompute ``df``.
     """
     if bucket is None:
         first = order_cols[0]
@@ -60,27 +64,26 @@ def row_positions(df: DataFrame, keys: list[str], order_cols: list, time_col: st
                             F.lit(_LAST_BUCKET))
     order = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_cols]
     null_key = _any_null(keys) if keys and not keep_null_keys else F.lit(False)
-    keyed = df.where(~null_key).withColumn("__bucket", bucket)
+    keyed = df.withColumn("__bucket", bucket)
     parts = keys + ["__bucket"]
-    counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("__bn"))
+    counted = keyed if count_source is None else count_source.withColumn("__bucket", bucket)
+    counts = counted.where(~null_key).groupBy(*parts).agg(F.count(F.lit(1)).alias("__bn"))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     offsets = counts.withColumn(
         "__start",
         F.sum("__bn").over(by_key.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
         - F.col("__bn"),
     ).drop("__bn")
+    # Rows with a NULL key stay in the same plan (no side branch that would
+    # recompute the input); the left join leaves their position NULL.
     numbered = keyed.withColumn("__within", F.row_number().over(Window.partitionBy(*parts).orderBy(*order)) - 1)
-    join_keys = parts
     if keep_null_keys and keys:
         from shiprisk.operators.aggregates import null_safe_join
-        placed = null_safe_join(numbered, offsets, join_keys, "inner")
+        placed = null_safe_join(numbered, offsets, parts, "left")
     else:
-        placed = numbered.join(offsets, join_keys, "inner")
-    placed = placed.withColumn(pos, F.col("__start") + F.col("__within")).drop("__start", "__within", "__bucket")
-    if keys and not keep_null_keys:
-        unkeyed = df.where(null_key).withColumn(pos, F.lit(None).cast("long"))
-        return placed.unionByName(unkeyed)
-    return placed
+        placed = numbered.join(offsets, parts, "left")
+    position = F.when(~null_key, F.col("__start") + F.col("__within"))
+    return placed.withColumn(pos, position.cast("long")).drop("__start", "__within", "__bucket")
 
 
 def rolling_rows(positioned: DataFrame, keys: list[str], pos: str, halo: int,
@@ -94,18 +97,19 @@ def rolling_rows(positioned: DataFrame, keys: list[str], pos: str, halo: int,
     """
     if halo >= block_rows:
         raise ValueError("halo must be smaller than the block")
-    with_pos = positioned.where(F.col(pos).isNotNull())
-    own_block = F.floor(F.col(pos) / F.lit(block_rows)).cast("long")
-    copies = F.when(F.pmod(F.col(pos), F.lit(block_rows)) >= F.lit(block_rows - halo),
-                    F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
-    blocked = with_pos.withColumn("__block", F.explode(copies))
+    p = F.col(pos)
+    own_block = F.floor(p / F.lit(block_rows)).cast("long")
+    # Rows without a position are spread over negative dummy blocks so they
+    # stay in the same plan without forming one large window partition; their
+    # outputs are set to NULL below.
+    dummy = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in positioned.columns]), F.lit(1024))
+    copies = (F.when(p.isNull(), F.array(dummy))
+              .when(F.pmod(p, F.lit(block_rows)) >= F.lit(block_rows - halo), F.array(own_block, own_block + 1))
+              .otherwise(F.array(own_block)))
+    blocked = positioned.withColumn("__block", F.explode(copies))
     spec = Window.partitionBy(*keys, "__block").orderBy(pos)
-    computed = blocked.select("*", *[fn(spec).alias(name) for name, fn in outputs.items()])
-    kept = computed.where(F.col("__block") == own_block).drop("__block")
-    types = {f.name: f.dataType for f in kept.schema.fields}
-    missing = positioned.where(F.col(pos).isNull()).select(
-        "*", *[F.lit(None).cast(types[name]).alias(name) for name in outputs])
-    return kept.unionByName(missing, allowMissingColumns=False)
+    computed = blocked.select("*", *[F.when(p.isNotNull(), fn(spec)).alias(name) for name, fn in outputs.items()])
+    return computed.where(p.isNull() | (F.col("__block") == own_block)).drop("__block")
 
 
 def rolling_time(df: DataFrame, keys: list[str], time_col: str, value_col: str,

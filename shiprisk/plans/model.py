@@ -208,7 +208,7 @@ def _search(spark: SparkSession, data_dir: str, budget: FitBudget):
     results = _cross_validate_once(spark, data_dir, train, cols, candidates, budget)
     best_i, best_mean, _ = max(results, key=lambda r: (r[1], -r[0]))
     best = candidates[best_i]
-    model = MD.fit_classifier(train, cols, _cap(best, budget.search_max_trees), LABEL)
+    model = MD.fit_classifier(train, cols, _cap(best, budget.fit_max_trees), LABEL)
     return split, encoders, train, test, cols, candidates, results, best_i, best_mean, model
 
 

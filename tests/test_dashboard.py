@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_matches_sql, assert_rows_equal, data_dir
+from helpers import assert_matches_sql, assert_rows_equal, data_dir
 from shiprisk.operators import dashboard as D
 from shiprisk.plans import dashboard as jobs
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_rows_equal, data_dir, duck
+from helpers import assert_matches_sql, assert_rows_equal, data_dir, duck
 from shiprisk.operators import features as FT
 from shiprisk.plans import features as jobs
 from shiprisk.sources import tables

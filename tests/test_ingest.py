@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_equal, data_dir, duck
+from helpers import assert_rows_equal, data_dir, duck
 from shiprisk import schemas
 from shiprisk.operators import ingest as ING
 from shiprisk.plans import ingest as jobs

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_matches_sql, assert_rows_equal, data_dir, duck
+from helpers import assert_matches_sql, assert_rows_equal, data_dir, duck
 from shiprisk.operators import metrics as M
 from shiprisk.operators.sequence import running_totals
 from shiprisk.plans import metrics as jobs

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir, duck
+from helpers import assert_matches_sql, data_dir, duck
 from shiprisk.operators import profiles as P
 from shiprisk.plans import reports as jobs
 

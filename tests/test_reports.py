@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from helpers import assert_matches_sql, data_dir
 from shiprisk.operators import reports
 from shiprisk.plans import reports as report_jobs
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_rows_equal, data_dir
+from helpers import assert_rows_equal, data_dir
 from shiprisk.plans import views
 from shiprisk.plans import reports as report_jobs
 from shiprisk.sources import tables
