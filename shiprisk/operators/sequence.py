@@ -142,16 +142,27 @@ def rolling_time(df: DataFrame, keys: list[str], time_col: str, value_col: str,
 
     units = rows.groupBy(*keys, "__u").agg(F.sum("__has").alias("__un"), F.sum("__val").alias("__us"))
     by_unit = Window.partitionBy(*keys).orderBy("__u")
-    unit_cols = []
+    # Whole units strictly between u-k and u come from two running totals
+    # (through u-1 minus through u-k), which Spark keeps incrementally; a
+    # sliding frame would re-add up to k-1 units for every row.
+    before = by_unit.rangeBetween(Window.unboundedPreceding, -1)
+    unit_cols = [F.sum("__un").over(before).alias("__cum_n"), F.sum("__us").over(before).alias("__cum_s")]
     for name, w in widths.items():
         k = w // unit_micros
-        mid = by_unit.rangeBetween(-(k - 1), -1)
+        upto_far = by_unit.rangeBetween(Window.unboundedPreceding, -k)
         far = by_unit.rangeBetween(-k, -k)
-        unit_cols += [F.sum("__un").over(mid).alias(f"__mid_n_{name}"),
-                      F.sum("__us").over(mid).alias(f"__mid_s_{name}"),
+        unit_cols += [F.sum("__un").over(upto_far).alias(f"__upto_n_{name}"),
+                      F.sum("__us").over(upto_far).alias(f"__upto_s_{name}"),
                       F.sum("__un").over(far).alias(f"__far_n_{name}"),
                       F.sum("__us").over(far).alias(f"__far_s_{name}")]
     units = units.select(*keys, "__u", *unit_cols)
+    for name in widths:
+        units = units.withColumns({
+            f"__mid_n_{name}": F.coalesce("__cum_n", F.lit(0)) - F.coalesce(f"__upto_n_{name}", F.lit(0)),
+            f"__mid_s_{name}": F.coalesce("__cum_s", F.lit(0.0)) - F.coalesce(f"__upto_s_{name}", F.lit(0.0)),
+        })
+    units = units.select(*keys, "__u", *[c for name in widths for c in
+                                         (f"__mid_n_{name}", f"__mid_s_{name}", f"__far_n_{name}", f"__far_s_{name}")])
 
     # Each row appears once as itself and once per width, shifted k units
     # forward, where it is the reference tail of a later unit.
