@@ -21,16 +21,24 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> Data
 
     The values are first reduced to (group, value, count) with a partial
     aggregation, so a hot group costs one row per distinct value rather than
-    one row per record. Cumulative counts over the sorted distinct values then
-    locate the middle ranks; the window sorts and can spill to disk.
+    one row per record.
     """
-    v = F.col(value)
-    counts = (df.where(v.isNotNull())
+    counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value)
               .agg(F.count(F.lit(1)).alias("__c")))
+    return weighted_median(counts, keys, value, "__c", alias)
+
+
+def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str, alias: str) -> DataFrame:
+    """Exact median per group from (group, value, count) rows with distinct
+    values per group; NULL values are ignored. Cumulative counts over the
+    sorted values locate the middle ranks; the window sorts one group's
+    distinct values and can spill to disk."""
+    v = F.col(value)
+    rows = counts.where(v.isNotNull()).select(*keys, value, F.col(weight).alias("__c"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     running = group.orderBy(F.asc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts
+    ranked = (rows
               .withColumn("__cum", F.sum("__c").over(running))
               .withColumn("__n", F.sum("__c").over(group))
               .withColumn("__prev", F.col("__cum") - F.col("__c")))

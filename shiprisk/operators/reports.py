@@ -19,7 +19,7 @@ from shiprisk.functions import (
     round_half_up,
     rounded_ratio,
 )
-from shiprisk.operators.aggregates import exact_median, null_safe_join
+from shiprisk.operators.aggregates import null_safe_join, weighted_median
 
 #: Default minimum shipments for a route to be reported.
 MIN_ROUTE_VOLUME = 10
@@ -61,22 +61,35 @@ GROUP BY carrier
 def carrier_performance(shipments: DataFrame) -> DataFrame:
     """Per carrier (as written, NULL its own group): volume, disruptions,
     rounded rate, mean risk, exact median weight, mean calendar transit days
-    and the ship date range."""
+    and the ship date range.
+
+    Rows are first reduced to one partial row per (carrier, weight); the
+    totals and the exact median are both finished from that table, so the
+    shipments are read and shuffled once and a hot carrier costs one row per
+    distinct weight.
+    """
     s = shipments.select(
         "carrier", "weight_kg", "ship_date",
         disrupted_flag("status").alias("d"),
         clean_double("risk_score").alias("risk"),
         calendar_day_diff("ship_date", "expected_delivery").alias("transit"),
     )
-    totals = s.groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        F.sum("d").cast("long").alias("disrupted_count"),
-        F.avg("risk").alias("avg_risk_score"),
-        F.avg("transit").alias("avg_transit_days"),
-        F.min("ship_date").alias("earliest_shipment"),
-        F.max("ship_date").alias("latest_shipment"),
+    partial = s.groupBy("carrier", "weight_kg").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("d").alias("__d"),
+        F.sum("risk").alias("__rs"), F.count("risk").alias("__rn"),
+        F.sum("transit").alias("__ts"), F.count("transit").alias("__tn"),
+        F.min("ship_date").alias("__first"), F.max("ship_date").alias("__last"),
+    )
+    totals = partial.groupBy("carrier").agg(
+        F.sum("__n").cast("long").alias("total_shipments"),
+        F.sum("__d").cast("long").alias("disrupted_count"),
+        ratio(F.sum("__rs"), F.sum("__rn")).alias("avg_risk_score"),
+        ratio(F.sum("__ts"), F.sum("__tn")).alias("avg_transit_days"),
+        F.min("__first").alias("earliest_shipment"),
+        F.max("__last").alias("latest_shipment"),
     )
-    medians = exact_median(s, ["carrier"], "weight_kg", "median_weight_kg")
+    medians = weighted_median(partial, ["carrier"], "weight_kg", "__n", "median_weight_kg")
     return null_safe_join(totals, medians, ["carrier"]).select(
         "carrier", "total_shipments", "disrupted_count",
         rounded_ratio("disrupted_count", "total_shipments").alias("disruption_rate"),
