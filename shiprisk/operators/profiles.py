@@ -151,3 +151,76 @@ SELECT shipment_id, CAST(SUM(n) AS BIGINT) AS copies, CAST(SUM(n) - COUNT(*) AS
        COUNT(DISTINCT status) AS statuses, MIN(ingested_at) AS first_loaded, MAX(ingested_at) AS last_loaded
 FROM d GROUP BY shipment_id HAVING SUM(n) > 1
 """
+
+
+#: Age buckets, in whole days since shipping, for shipments still in transit.
+AGE_BUCKETS = ((0, 2, "0-2 days"), (3, 7, "3-7 days"), (8, 14, "8-14 days"), (15, None, "15+ days"))
+
+
+def open_shipment_aging(shipments: DataFrame) -> DataFrame:
+    """Per carrier and age bucket: shipments whose latest record has no
+    outcome yet (status NULL or ``IN_TRANSIT``), aged in whole 24-hour days
+    from ship time to the table's latest load time. Open shipments without a
+    ship time are counted in an ``unknown`` bucket.
+
+    The latest record per shipment is the state-table rule (greatest load
+    time, then greatest values); the as-of time is one scalar aggregate.
+    """
+    from shiprisk.functions import elapsed_days
+    from shiprisk.operators.features import has_outcome
+    from shiprisk.operators.state import shipment_state
+
+    latest = shipment_state(shipments).where(~has_outcome())
+    as_of = shipments.agg(F.max("ingested_at").alias("__as_of"))
+    aged = latest.crossJoin(F.broadcast(as_of)).withColumn("__age", elapsed_days("ship_date", "__as_of"))
+    bucket = F.lit("unknown")
+    for lo, hi, label in reversed(AGE_BUCKETS):
+        cond = F.col("__age") >= lo if hi is None else F.col("__age").between(lo, hi)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    bucket = F.when(F.col("__age") < 0, F.lit("shipped after last load")).otherwise(bucket)
+    return aged.groupBy("carrier", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("open_shipments"),
+        F.avg(clean_double("risk_score")).alias("avg_risk_score"))
+
+
+OPEN_SHIPMENT_AGING_SQL = """
+WITH latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY shipment_id ORDER BY ingested_at DESC NULLS LAST,
+            origin DESC NULLS LAST, destination DESC NULLS LAST, carrier DESC NULLS LAST, ship_date DESC NULLS LAST,
+            expected_delivery DESC NULLS LAST, weight_kg DESC NULLS LAST, status DESC NULLS LAST,
+            risk_score DESC NULLS LAST, supplier_id DESC NULLS LAST) AS rn
+        FROM shipments WHERE shipment_id IS NOT NULL)
+    WHERE rn = 1 AND (status IS NULL OR status = 'IN_TRANSIT')
+), aged AS (
+    SELECT *, CAST(floor(date_diff('microsecond', ship_date, (SELECT MAX(ingested_at) FROM shipments))
+                         / 86400000000.0) AS BIGINT) AS age
+    FROM latest
+)
+SELECT carrier,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 0 THEN 'shipped after last load'
+            WHEN age <= 2 THEN '0-2 days' WHEN age <= 7 THEN '3-7 days' WHEN age <= 14 THEN '8-14 days'
+            ELSE '15+ days' END AS age_bucket,
+       COUNT(*) AS open_shipments,
+       AVG(CASE WHEN isnan(risk_score) THEN NULL ELSE risk_score END) AS avg_risk_score
+FROM aged GROUP BY 1, 2
+"""
+
+
+def route_transit_profile(shipments: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per carrier and (origin, destination): shipments with both times, mean
+    planned transit in calendar days and approximate median and 90th
+    percentile of planned transit, to spot routes whose plans drift. Uses a
+    mergeable quantile sketch, so hot carriers are reduced map-side."""
+    from shiprisk.functions import calendar_day_diff
+
+    s = (shipments.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+         .select("carrier", "origin", "destination",
+                 calendar_day_diff("ship_date", "expected_delivery").alias("transit"))
+         .where(F.col("transit").isNotNull()))
+    g = s.groupBy("carrier", "origin", "destination").agg(
+        F.count(F.lit(1)).alias("planned"),
+        F.avg("transit").alias("avg_planned_days"),
+        F.percentile_approx("transit", [0.5, 0.9], accuracy).alias("__q"))
+    return g.select("carrier", "origin", "destination", "planned", "avg_planned_days",
+                    F.col("__q")[0].alias("p50_planned_days"), F.col("__q")[1].alias("p90_planned_days"))

@@ -60,3 +60,11 @@ def approx_distinct_shipments_by_carrier(spark: SparkSession, data_dir: str) ->
 
 def approx_risk_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_risk_quantiles_by_route(tables.shipments(spark, data_dir))
+
+
+def open_shipment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.open_shipment_aging(tables.shipments(spark, data_dir))
+
+
+def route_transit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.route_transit_profile(tables.shipments(spark, data_dir))

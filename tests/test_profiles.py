@@ -78,3 +78,27 @@ def test_approx_route_quantiles(spark, sf):
         assert r.scores == len(vals)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert not math.isnan(v) and _rank_ok(v, vals, q)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_open_shipment_aging_matches_sql(spark, sf):
+    assert_matches_sql(jobs.open_shipment_aging(spark, data_dir(sf)), P.OPEN_SHIPMENT_AGING_SQL, data_dir(sf))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_route_transit_profile(spark, sf):
+    folder = data_dir(sf)
+    raw = duck("""SELECT carrier, origin, destination,
+                         date_diff('day', CAST(ship_date AS DATE), CAST(expected_delivery AS DATE)) AS t
+                  FROM shipments WHERE origin IS NOT NULL AND destination IS NOT NULL
+                    AND ship_date IS NOT NULL AND expected_delivery IS NOT NULL""", folder)
+    groups = {}
+    for c, o, d, t in raw:
+        groups.setdefault((c, o, d), []).append(t)
+    rows = jobs.route_transit_profile(spark, folder).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        vals = groups[(r.carrier, r.origin, r.destination)]
+        assert r.planned == len(vals)
+        assert abs(r.avg_planned_days - sum(vals) / len(vals)) < 1e-9
+        assert _rank_ok(r.p50_planned_days, vals, 0.5) and _rank_ok(r.p90_planned_days, vals, 0.9)
