@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiprisk.functions import clean_double, disrupted_flag, elapsed_days, weekday_monday0
-from shiprisk.operators.sequence import (
-    BLOCK_ROWS,
-    BUCKET_MICROS,
-    rolling_rows,
-    rolling_time,
-    row_positions,
-)
+from shiprisk.operators.sequence import BLOCK_ROWS, BUCKET_MICROS, ordered_frames, rolling_time
 
 #: Row-frame sizes of the rolling risk features.
 ROLLING_ROWS = (7, 30)
@@ -69,16 +63,14 @@ def rolling_risk(shipments: DataFrame, sizes=ROLLING_ROWS, block_rows: int = BLO
     that name, so later steps can order exact copies the same way."""
     risk = "__risk"
     df = shipments.withColumn(risk, clean_double("risk_score"))
-    positioned = row_positions(df, ["carrier"], _sequence_order(shipments), "ship_date",
-                               bucket_micros=bucket_micros)
     outputs = {}
     for n in sizes:
         outputs[f"rolling_{n}d_risk_mean"] = (lambda n: lambda w: F.avg(risk).over(w.rowsBetween(1 - n, 0)))(n)
         outputs[f"rolling_{n}d_risk_std"] = (lambda n: lambda w: F.stddev_samp(risk).over(w.rowsBetween(1 - n, 0)))(n)
-    result = rolling_rows(positioned, ["carrier"], "__pos", max(sizes) - 1, outputs, block_rows)
-    if position_col:
-        return result.withColumnRenamed("__pos", position_col).drop(risk)
-    return result.drop("__pos", risk)
+    result = ordered_frames(df, ["carrier"], _sequence_order(shipments), "ship_date", max(sizes) - 1, outputs,
+                            block_rows=block_rows, bucket_micros=bucket_micros,
+                            count_source=shipments.select("carrier", "ship_date"), position_col=position_col)
+    return result.drop(risk)
 
 
 ROLLING_RISK_SQL = """
@@ -230,13 +222,12 @@ def shipment_supplier_lags(attached: DataFrame, block_rows: int = BLOCK_ROWS,
     defect rate, per supplier in shipment order. Block-wise, so the supplier
     holding a tenth of all shipments is split across many tasks."""
     order = _sequence_order(attached) + ([last_tie_break] if last_tie_break else [])
-    positioned = row_positions(attached, ["supplier_id"], order, "ship_date", bucket_micros=bucket_micros,
-                               count_source=count_source)
     outputs = {
         "supplier_reliability_lag1": lambda w: F.lag("on_time_rate").over(w),
         "supplier_defect_trend": lambda w: F.col("defect_rate") - F.lag("defect_rate").over(w),
     }
-    return rolling_rows(positioned, ["supplier_id"], "__pos", 1, outputs, block_rows).drop("__pos")
+    return ordered_frames(attached, ["supplier_id"], order, "ship_date", 1, outputs, block_rows=block_rows,
+                          bucket_micros=bucket_micros, count_source=count_source)
 
 
 # ------------------------------------------------------------------ fill and assemble

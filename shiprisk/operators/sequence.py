@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions import epoch_micros
+from shiprisk.session import checkpoint_dir
 
 #: Rows per block for block-wise row frames.
 BLOCK_ROWS = 1_000_000
@@ -226,3 +227,68 @@ def running_totals(df: DataFrame, order_col: str, value_cols: list[str],
     joined = bucketed.join(F.broadcast(offsets), "__rb", "inner")
     return joined.select(*df.columns, *[(F.col(f"__o_{c}") + F.sum(c).over(inside)).alias(f"{c}_le")
                                         for c in value_cols])
+
+
+def ordered_frames(df: DataFrame, keys: list[str], order_cols: list[str], time_col: str, halo: int,
+                   outputs: dict, block_rows: int = BLOCK_ROWS, bucket_micros: int = BUCKET_MICROS,
+                   count_source: DataFrame | None = None, position_col: str | None = None) -> DataFrame:
+    """Row-frame window expressions per key with one shuffle of the table.
+
+    Rows of a key are ordered by ``order_cols`` (NULLs last; ``order_cols[0]``
+    is ``time_col``). Time buckets of ``bucket_micros`` are counted in a small
+    table; consecutive buckets are grouped into blocks of about ``block_rows``
+    rows, and every bucket that holds one of the ``halo`` rows before a later
+    block's start is also sent to that block. One window partition per
+    (key, block) then evaluates ``outputs`` (``name -> fn(WindowSpec)``, frames
+    reaching at most ``halo`` rows back) for the block's own rows.
+
+    With ``position_col`` the row's 0-based place in its key's order is added.
+    Rows with a NULL key get NULL outputs (and position).
+    """
+    assert order_cols[0] == time_col
+    bucket = F.coalesce(F.floor(epoch_micros(time_col) / F.lit(bucket_micros)).cast("long"), F.lit(_LAST_BUCKET))
+    null_key = _any_null(keys)
+    source = df if count_source is None else count_source
+    counts = source.where(~null_key).groupBy(*keys, bucket.alias("__bucket")).agg(F.count(F.lit(1)).alias("__bn"))
+    by_key = Window.partitionBy(*keys).orderBy("__bucket")
+    counts = counts.withColumn(
+        "__start", F.sum("__bn").over(by_key.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__bn"))
+    counts = counts.withColumn("__block", F.floor(F.col("__start") / F.lit(block_rows)).cast("long"))
+    # The bucket table (keys x time buckets) feeds four small plans below;
+    # checkpointing it to the shared folder computes it once and cuts lineage.
+    checkpoint_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    blocks = counts.groupBy(*keys, "__block").agg(F.min("__start").alias("__block_start"))
+    # Candidate later blocks for each bucket: a block has at least one row, so
+    # only the next ``halo`` blocks can start within ``halo`` rows of its end.
+    ahead = counts.select(*keys, "__bucket", "__start", "__bn", "__block",
+                          F.explode(F.sequence(F.lit(1), F.lit(max(halo, 1)))).alias("__ahead"))
+    ahead = ahead.withColumn("__target", F.col("__block") + F.col("__ahead"))
+    b = blocks.withColumnRenamed("__block", "__target").withColumnRenamed("__block_start", "__target_start")
+    halo_targets = (ahead.join(b, keys + ["__target"], "inner")
+                    .where(F.col("__target_start") < F.col("__start") + F.col("__bn") + F.lit(halo))
+                    .select(*keys, "__bucket", "__target", F.lit(False).alias("__own")))
+    own_targets = counts.select(*keys, "__bucket", F.col("__block").alias("__target"), F.lit(True).alias("__own"))
+    targets = own_targets.unionByName(halo_targets).join(
+        blocks.withColumnRenamed("__block", "__target"), keys + ["__target"], "inner")
+
+    keyed = df.withColumn("__bucket", bucket)
+    # Rows with a NULL key find no target; they keep one dummy placement so
+    # they stay in this plan, spread over many partitions.
+    placed = keyed.join(targets, keys + ["__bucket"], "left")
+    dummy = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1024))
+    placed = placed.withColumns({
+        "__target": F.coalesce(F.col("__target"), dummy),
+        "__own": F.coalesce(F.col("__own"), F.lit(True)),
+    })
+    order = [F.asc_nulls_last(c) for c in order_cols]
+    spec = Window.partitionBy(*keys, "__target").orderBy(*order)
+    whole = Window.partitionBy(*keys, "__target")
+    valid = ~null_key
+    cols = {name: F.when(valid, fn(spec)) for name, fn in outputs.items()}
+    if position_col:
+        halo_rows = F.sum(F.when(F.col("__own"), 0).otherwise(1)).over(whole)
+        cols[position_col] = F.when(valid, F.col("__block_start") + F.row_number().over(spec) - 1 - halo_rows) \
+            .cast("long")
+    computed = placed.select("*", *[c.alias(n) for n, c in cols.items()])
+    return computed.where(F.col("__own")).drop("__bucket", "__target", "__own", "__block_start")

@@ -90,3 +90,12 @@ def test_training_features_written_and_labelled(spark):
     assert df.columns == FT.FEATURE_TABLE_COLUMNS
     assert_matches_sql(df, FT.BUILD_TRAINING_FEATURES_SQL, folder, tol=1e-9)
     assert df.where("status = 'IN_TRANSIT'").count() == 0
+
+
+def test_rolling_risk_blocks_smaller_than_frame(spark):
+    """Blocks of 5 rows force halos that reach across several earlier blocks."""
+    s = tables.shipments(spark, data_dir("sf0.001"))
+    out = FT.rolling_risk(s, block_rows=5, bucket_micros=60_000_000).select(
+        "shipment_id", "carrier", "ship_date", "ingested_at",
+        "rolling_7d_risk_mean", "rolling_7d_risk_std", "rolling_30d_risk_mean", "rolling_30d_risk_std")
+    assert_matches_sql(out, FT.ROLLING_RISK_SQL, data_dir("sf0.001"))
