@@ -16,19 +16,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the middle two for even counts).
-
-    The values are first reduced to (group, value, count) with a partial
-    aggregation, so a hot group costs one row per distinct value rather than
-    one row per record.
-    """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("__c")))
-    return weighted_median(counts, keys, value, "__c", alias)
-
-
 def weighted_median(counts: DataFrame, keys: list[str], value: str, weight: str, alias: str) -> DataFrame:
     """Exact median per group from (group, value, count) rows with distinct
     values per group; NULL values are ignored. Cumulative counts over the

@@ -4,17 +4,19 @@ A plain ``Window.partitionBy(key)`` puts every row of a key into one task;
 with one carrier holding a third of all shipments that task holds a third of
 the table. The operators here split each key into bounded pieces instead:
 
-* ``row_positions`` numbers the rows of each key in order. Rows are counted
-  per (key, time bucket) in a small table, a running sum over that table gives
-  each bucket's starting offset, and a ``row_number`` inside each
-  (key, bucket) finishes the job. No task sees more than one bucket.
-* ``rolling_rows`` evaluates a ``ROWS BETWEEN n-1 PRECEDING AND CURRENT ROW``
-  frame on fixed-size blocks of those positions; the last ``n-1`` rows of each
-  block are copied into the next block as a halo, so every frame is complete.
+* ``ordered_frames`` evaluates ``ROWS BETWEEN n-1 PRECEDING AND CURRENT ROW``
+  frames. Rows are counted per (key, time bucket) in a small table, whose
+  running counts group consecutive buckets into blocks of a bounded number of
+  rows; the buckets holding the last ``n-1`` rows before a block are copied
+  into it as a halo. The table is then shuffled once, by (key, block).
+* ``row_positions`` numbers the rows of each key in order from per-bucket
+  offsets and a ``row_number`` inside each bucket (used for seeded ranks).
 * ``rolling_time`` evaluates a ``(t - width, t]`` time frame by splitting it
   into the current time unit, whole units in between (from a small per-unit
   table) and the tail of the unit ``width`` earlier, so each task holds one
   key's rows of a single unit plus two shifted copies.
+* ``running_totals`` gives global running sums over distinct ordered values
+  from quantile ranges, without a single-partition window.
 """
 
 from __future__ import annotations
@@ -87,32 +89,6 @@ def row_positions(df: DataFrame, keys: list[str], order_cols: list, time_col: st
     return placed.withColumn(pos, position.cast("long")).drop("__start", "__within", "__bucket")
 
 
-def rolling_rows(positioned: DataFrame, keys: list[str], pos: str, halo: int,
-                 outputs: dict[str, callable], block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Evaluate row-frame window expressions block by block.
-
-    ``outputs`` maps a column name to a function ``frame -> Column`` where
-    ``frame`` is a ``WindowSpec`` over the rows of one key ordered by ``pos``;
-    frames may reach at most ``halo`` rows back. Rows with a NULL position get
-    NULL outputs.
-    """
-    if halo >= block_rows:
-        raise ValueError("halo must be smaller than the block")
-    p = F.col(pos)
-    own_block = F.floor(p / F.lit(block_rows)).cast("long")
-    # Rows without a position are spread over negative dummy blocks so they
-    # stay in the same plan without forming one large window partition; their
-    # outputs are set to NULL below.
-    dummy = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in positioned.columns]), F.lit(1024))
-    copies = (F.when(p.isNull(), F.array(dummy))
-              .when(F.pmod(p, F.lit(block_rows)) >= F.lit(block_rows - halo), F.array(own_block, own_block + 1))
-              .otherwise(F.array(own_block)))
-    blocked = positioned.withColumn("__block", F.explode(copies))
-    spec = Window.partitionBy(*keys, "__block").orderBy(pos)
-    computed = blocked.select("*", *[F.when(p.isNotNull(), fn(spec)).alias(name) for name, fn in outputs.items()])
-    return computed.where(p.isNull() | (F.col("__block") == own_block)).drop("__block")
-
-
 def rolling_time(df: DataFrame, keys: list[str], time_col: str, value_col: str,
                  widths: dict[str, int], unit_micros: int = BUCKET_MICROS) -> DataFrame:
     """Count and sum of non-null ``value_col`` over each row's ``(t - w, t]``.
