@@ -51,8 +51,13 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_column_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model input columns, in order, of the feature table built from the tables."""
-    names = features.feature_columns(build_features(spark, data_dir))
+    """Model input columns, in order, of the feature table built from the tables.
+
+    Only the feature table's schema is needed, and it does not depend on the
+    rows, so the plan is built over the tables with no rows selected."""
+    empty = features.build_features(tables.shipments(spark, data_dir).limit(0),
+                                    tables.supplier_reports(spark, data_dir).limit(0))
+    names = features.feature_columns(empty)
     schema = T.StructType([T.StructField("position", T.IntegerType(), False),
                            T.StructField("column_name", T.StringType(), False)])
     return spark.createDataFrame(list(enumerate(names)), schema)
