@@ -284,13 +284,7 @@ def open_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_shipments(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
     """Score every open shipment with the latest saved bundle (fitting and
     saving the preset model first if none exists) and write the scores table."""
-    root = models_root(spark)
-    try:
-        path = MD.latest_bundle(spark, root)
-    except Exception:
-        save_model_bundle(spark, data_dir, budget)
-        path = MD.latest_bundle(spark, root)
-    model, encoders, cols, _ = MD.load_bundle(spark, path)
+    model, encoders, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir, budget))
     scores = MD.score_rows(model, encoders, cols, open_shipment_features(spark, data_dir)) \
         .select("shipment_id", "probability", "prediction")
     out = work_dir(spark, "open_shipment_scores")
@@ -298,6 +292,25 @@ def score_new_shipments(spark: SparkSession, data_dir: str, budget: FitBudget =
     return spark.read.parquet(out)
 
 
+def _latest_or_new_bundle(spark: SparkSession, data_dir: str, budget: FitBudget) -> str:
+    root = models_root(spark)
+    try:
+        return MD.latest_bundle(spark, root)
+    except Exception:
+        save_model_bundle(spark, data_dir, budget)
+        return MD.latest_bundle(spark, root)
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+    """Per model input of the latest saved bundle (fitting and saving the
+    preset model first if none exists): its share of the trees' split gain,
+    so operations staff can see what drives the disruption scores."""
+    model, _, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir, budget))
+    weights = model.featureImportances.toArray().tolist()
+    rows = [(i, c, float(weights[i]) if i < len(weights) else 0.0) for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def class_weight_sweep(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
     """Preset fit once per positive-class weight, measured on the test split."""
     _, _, train, test, cols = _prepared(spark, data_dir)
@@ -378,3 +391,4 @@ score_shipments_quick = _quick(score_shipments)
 score_new_shipments_quick = _quick(score_new_shipments)
 class_weight_sweep_quick = _quick(class_weight_sweep)
 early_stopping_fit_quick = _quick(early_stopping_fit)
+model_feature_importance_quick = _quick(model_feature_importance)

@@ -106,3 +106,9 @@ def test_bundle_round_trip_keeps_predictions(spark, labelled, tmp_path):
     assert before.exceptAll(after).count() == 0
     probs = [r.probability for r in before.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_feature_importance_from_saved_bundle(spark):
+    out = jobs.model_feature_importance(spark, data_dir("sf0.001"), jobs.FitBudget(fit_max_trees=3)).collect()
+    assert [r.feature for r in out] == FT.feature_columns(jobs.labelled(spark, data_dir("sf0.001")))
+    assert abs(sum(r.importance for r in out) - 1.0) < 1e-6
