@@ -34,7 +34,7 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return row.path if row else None
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     path = latest_path(spark, root)
     if path is None:
         return None
