@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm.decontaminate import benchmark_overlaps
+from shiprisk.llm.lattice_lm import score_texts
 from shiprisk.llm.line_chunks import remove_repeated_chunks
 from shiprisk.llm.packing import pack_documents
+from shiprisk.llm.secret_scan import FORMS, find_secrets
 from shiprisk.llm.simhash import near_duplicate_groups
+from shiprisk.llm.style_tree import main_text
+from shiprisk.llm.token_shards import training_order
+from shiprisk.llm.topk import top_inner_products
 from shiprisk.llm.toxicity import learn_toxicity, score_toxicity
 from shiprisk.sources.tables import read_table
 
@@ -57,3 +62,37 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the greatest inner product for every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def ordered_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in training order, ready to store."""
+    return training_order(read_table(spark, data_dir, "documents"), byte_tokenizer())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by known form, a digest of these spans, and all spans."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    known = F.filter("spans", lambda x: x["kind"].isin(list(FORMS)))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in FORMS],
+                        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under models learnt from six sevenths of them."""
+    scores = score_texts(read_table(spark, data_dir, "documents"), _remainder(7) != 2,
+                         os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

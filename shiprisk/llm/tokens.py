@@ -9,16 +9,30 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+class _Numbers(dict):
+    """Gives each new word the next free number on its first look-up."""
+
+    def __init__(self, before: str):
+        super().__init__()
+        self.before, self.new, self.free = before, [], 0
+
+    def __missing__(self, word: str) -> int:
+        self[word] = n = self.free + len(self.new)
+        self.new.append(word)
+        return n
+
+
 class WordTokenizer:
     """Encodes batches of texts exactly as the tokenizer file does, word by word."""
 
-    def __init__(self, path: str, cache_words: int = 700_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -28,10 +42,10 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self._spaced: dict[str, int] = {}  # word after a space -> number
-        self._exact: dict[str, int] = {}  # string as it stands -> number
+        self._spaced = _Numbers(" ")  # of words that follow a space
+        self._exact = _Numbers("")  # of strings as they stand
         self._starts = np.zeros(1 << 16, np.int64)
-        self._lengths = np.zeros(1 << 16, np.int64)
+        self._lengths = np.zeros(1 << 16, np.int64)  # negative: white space at an edge, needs care
         self._pool = np.zeros(1 << 18, np.uint32)
         self._words = self._used = 0
 
@@ -42,32 +56,21 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Return ids of all texts in a row, ids per text, word numbers in a row, words per text."""
-        words: list[int] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            before = len(words)
-            if text:
-                head, *rest = text.split(" ")
-                if not head or head[-1].isspace():
-                    rest = None
-                else:
-                    numbers = list(map(self._spaced.get, rest))
-                    if None in numbers:
-                        self._learn(self._spaced, {w for w, n in zip(rest, numbers) if n is None}, " ")
-                        numbers = list(map(self._spaced.get, rest))
-                    if -1 in numbers:
-                        rest = None
-                if rest is None:  # white space beside a space: cut only where it is safe
-                    head, *rest = _SINGLE_SPACE.split(text)
-                    rest = [" " + w for w in rest]
-                    self._learn(self._exact, {w for w in rest if w not in self._exact})
-                    numbers = list(map(self._exact.get, rest))
-                if head not in self._exact:
-                    self._learn(self._exact, {head})
-                words.append(self._exact[head])
-                words += numbers
-            counts[i] = len(words) - before
-        numbers = np.array(words, np.int64)
+        split, found = [], []
+        for text in texts:
+            head, *rest = text.split(" ")
+            split.append(head)
+            found.append(np.fromiter(map(self._spaced.__getitem__, rest), np.int64, len(rest)))
+        self._learn(self._spaced)
+        for i, numbers in enumerate(found):
+            if not split[i] or split[i][-1].isspace() or (self._lengths[numbers] < 0).any():
+                head, *rest = _SINGLE_SPACE.split(texts[i])  # white space beside a space
+                split[i] = head
+                found[i] = np.fromiter((self._exact[" " + w] for w in rest), np.int64, len(rest))
+        heads = [[self._exact[head]] if head else [] for head in split]
+        self._learn(self._exact)
+        counts = np.array([len(a) + len(b) for a, b in zip(heads, found)], np.int64)
+        numbers = np.concatenate([x for pair in zip(heads, found) for x in pair] or [[]]).astype(np.int64)
         lengths = self._lengths[numbers]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
@@ -76,37 +79,36 @@ class WordTokenizer:
         at = np.concatenate([[0], np.cumsum(counts)])
         return ids, edges[at[1:]] - edges[at[:-1]], numbers, counts
 
-    def _learn(self, into: dict[str, int], new: set[str], before: str = "") -> None:
-        """Encode new words. A word with white space at an edge gets -1 where that could matter."""
-        full, tails, strings = [], [], []
-        for word in new:
-            if before and (not word or word[0].isspace() or word[-1].isspace()):
-                into[word] = -1
-                continue
-            full.append(word)
+    def _learn(self, numbers: _Numbers) -> None:
+        """Encode the words that were looked up for the first time."""
+        strings, tails, edged = [], [], []
+        for word in numbers.new:
             # a mark after a letter is always a token sequence of its own
-            cut = len(word) > 1 and word[-1] in ".," and word[-2] < "\u0250" and word[-2].isalpha()
+            cut = word[-1:] in (".", ",") and len(word) > 1 and word[-2] < "\u0250" and word[-2].isalpha()
+            strings.append(numbers.before + (word[:-1] if cut else word))
             tails.append(word[-1] if cut else "")
-            strings.append(before + (word[:-1] if cut else word))
-        if not full:
-            return
-        distinct = list(dict.fromkeys(strings + [t for t in set(tails) if t]))
-        encoded = dict(zip(distinct, (e.ids for e in self._tokenizer.encode_batch_fast(
-            distinct, add_special_tokens=False))))
-        for word, string, tail in zip(full, strings, tails):
-            into[word] = self._add(encoded[string] + encoded[tail] if tail else encoded[string])
-
-    def _add(self, ids: list[int]) -> int:
-        n, end = self._words, self._used + len(ids)
-        if n == len(self._starts):
+            edged.append(bool(numbers.before) and (not word or word[0].isspace() or word[-1].isspace()))
+        distinct = list({*strings, *tails})
+        encoded = {string: e.ids for string, e in zip(distinct, self._tokenizer.encode_batch_fast(
+            distinct, add_special_tokens=False))}
+        self._add([encoded[string] + encoded[tail] if tail else encoded[string]
+                   for string, tail in zip(strings, tails)], np.array(edged, bool))
+        numbers.new = []
+        self._spaced.free = self._exact.free = self._words
+
+    def _add(self, ids: list[list[int]], edged: np.ndarray) -> None:
+        """Append the token ids of new words to the pool."""
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        n, end = self._words + len(ids), self._used + int(lengths.sum())
+        while n > len(self._starts):
             self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
             self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
         while end > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros_like(self._pool)])
-        self._pool[self._used:end] = ids
-        self._starts[n], self._lengths[n] = self._used, len(ids)
-        self._words, self._used = n + 1, end
-        return n
+        self._pool[self._used:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self._used)
+        self._starts[self._words:n] = self._used + np.cumsum(lengths) - lengths
+        self._lengths[self._words:n] = np.where(edged, -1, lengths)
+        self._words, self._used = n, end
 
 
 _READY: dict[str, WordTokenizer] = {}
