@@ -50,7 +50,7 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2,048 tokens, one row per piece of a document."""
-    return pack_documents(docs, byte_tokenizer())
+    return pack_documents(docs, **byte_tokenizer())
 
 
 STAGES = [

@@ -53,7 +53,7 @@ class SeedIndex:
         for mask in MASKS:
             found = [seed_hashes(x, mask) for x in items]
             owner = np.repeat(np.arange(len(items)), [len(s) for s, _ in found])
-            start, key = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            start, key = (np.concatenate([f[i] for f in found + [seed_hashes(np.zeros(0, np.int64), mask)]]) for i in (0, 1))
             order = np.argsort(key, kind="stable")
             seeds.append((key[order], owner[order], start[order]))
         return cls([i for i, _ in rows], vocabulary, items, seeds)

@@ -25,8 +25,10 @@ from shiprisk.llm.toxicity import learn_toxicity, score_toxicity
 from shiprisk.sources.tables import read_table
 
 
-def byte_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def byte_tokenizer() -> dict[str, str]:
+    """The byte-level tokenizer and the same vocabulary as ranks."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return {"tokenizer": os.path.join(folder, "byte_bpe_50k.json"), "ranks": os.path.join(folder, "byte_bpe_50k.tiktoken")}
 
 
 def _remainder(divisor: int) -> Column:
@@ -35,7 +37,7 @@ def _remainder(divisor: int) -> Column:
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"), byte_tokenizer())
+    packed = pack_documents(read_table(spark, data_dir, "documents"), **byte_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -72,7 +74,7 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences in training order, ready to store."""
-    return training_order(read_table(spark, data_dir, "documents"), byte_tokenizer())
+    return training_order(read_table(spark, data_dir, "documents"), **byte_tokenizer())
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,27 +83,39 @@ class Lattice:
         self.end = math.log(ends + prior) - total
         self.bytes = [logs.pop(f"<0x{b:02X}>") for b in range(256)]
         self.pieces = logs
+        self.single: dict[str, float] = {}
         self.longest = max(map(len, logs))
 
+    def _character(self, c: str) -> float:
+        """Log probability of a character, as a piece or as its bytes."""
+        spelled = sum(self.bytes[b] for b in c.encode("utf-8", "replace"))
+        return float(np.logaddexp(self.pieces.get(c, -math.inf), spelled))
+
     def log_probability(self, word: str) -> float:
         """Forward recursion in log space over the prefixes of the marked word.
 
         A character may also be written as its bytes, so that every word has a way.
         """
-        marked, get, longest = START + word, self.pieces.get, self.longest
+        marked, get, longest, single = START + word, self.pieces.get, self.longest, self.single
         n = len(marked)
         reach = [-math.inf] * (n + 1)
         reach[0] = 0.0
-        for i in range(n):
+        for i, c in enumerate(marked):
             here = reach[i]
-            spelled = sum(self.bytes[b] for b in marked[i].encode("utf-8", "replace"))
-            for j in range(i + 1, min(n, i + longest) + 1):
-                way = get(marked[i:j])
-                if j == i + 1:
-                    way = spelled if way is None else np.logaddexp(way, spelled) if spelled > way - 40 else way
-                if way is not None:
-                    a, b = reach[j], here + way
-                    reach[j] = b if a == -math.inf else max(a, b) + math.log1p(math.exp(-abs(a - b)))
+            way = single.get(c)
+            if way is None:
+                way = single[c] = self._character(c)
+            b, j = here + way, i + 1
+            while True:
+                a = reach[j]
+                reach[j] = a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
+                way = None
+                while way is None and j < n and j < i + longest:
+                    j += 1
+                    way = get(marked[i:j])
+                if way is None:
+                    break
+                b = here + way
         return reach[n]
 
 

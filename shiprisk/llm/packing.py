@@ -121,7 +121,7 @@ def pack_shard(doc_ids: list[int], ids: np.ndarray, lengths: np.ndarray, words:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
-                   shard_tokens: int = 4_000_000) -> DataFrame:
+                   shard_tokens: int = 4_000_000, ranks: str | None = None) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
     Every task indexes its documents in shards of about ``shard_tokens`` tokens. In a
@@ -131,12 +131,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     sorted or partitioned by topic or site gives closer neighbours.
 
     Returns one row per piece with its token ids as little-endian unsigned 32-bit
-    numbers. ``tokenizer`` is a tokenizer file that every executor can read. Each row of
+    numbers. ``tokenizer`` is a tokenizer file that every executor can read, and so is
+    ``ranks``, the same vocabulary as a rank file, which makes encoding faster. Each row of
     ``docs`` is packed, repeated rows too. A null text counts as empty, and an empty
     text is the end id alone. An empty table gives no rows; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_for(tokenizer)
+        encoder = tokenizer_for(tokenizer, ranks)
         sequence = TaskContext.get().partitionId() << 32
         shard: list[tuple] = []
         held = 0

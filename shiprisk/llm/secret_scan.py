@@ -16,8 +16,8 @@ _HINTS = {"assign": r"""(?i:word|passwd|secret|token|key)["']?\x20*[:=]""", "acc
 #: Character classes of entropy spans: what a candidate looks like, and the bits per character a window needs.
 CLASSES = {
     "hex_entropy": (r"(?<![0-9A-Za-z])[0-9A-Fa-f]{24,}(?![0-9A-Za-z])", 3.0),
-    "base64_entropy": (r"(?<![0-9A-Za-z+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
-                       r"[A-Za-z0-9+/_=-]{24,}(?![0-9A-Za-z+/_=-])", 3.8),
+    "base64_entropy": (r"(?<![0-9A-Za-z+/_=-])(?=[A-Za-z0-9+/_=-]{24})(?=[A-Za-z+/_-]*[0-9])"
+                       r"(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]+", 3.8),
 }
 #: Candidates that are no secrets: links and paths, placeholders, digits alone, runs of the alphabet, unique ids.
 ALLOWED = (r"(?i)https?:|www\.|/[a-z]+/[a-z]+/|example|sample|placeholder|x{6}|^[0-9]+$|0123456789|abcdefgh"

@@ -39,14 +39,15 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndar
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
+def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int,
+                    ranks: str | None = None) -> DataFrame:
     """All documents' ids in a row per task, each document closed by ``end_id``, cut into sequences.
 
     Returns (task, number, token_ids) with unsigned 16-bit little-endian ids. The last
     sequence of a task is filled up with ``end_id``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, number = tokenizer_for(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, task, number = tokenizer_for(tokenizer, ranks), TaskContext.get().partitionId(), 0
         rest = np.zeros(0, np.uint16)
 
         def rows(ids: np.ndarray) -> pa.RecordBatch:
@@ -72,7 +73,7 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -
 
 
 def training_order(docs: DataFrame, tokenizer: str, length: int = 2048, key: int = 1, end_id: int = 50256,
-                   shard_sequences: int = 8_192) -> DataFrame:
+                   shard_sequences: int = 8_192, ranks: str | None = None) -> DataFrame:
     """Give every token sequence of ``docs`` (text) its global slot in a keyed random order.
 
     Sequences are numbered through all tasks and permuted. Shard s holds the slots from
@@ -83,7 +84,7 @@ def training_order(docs: DataFrame, tokenizer: str, length: int = 2048, key: int
 
     Returns (slot, shard, token_ids), ids as unsigned 16-bit little-endian numbers.
     """
-    made = saved(token_sequences(docs, tokenizer, length, end_id), "token-sequences")
+    made = saved(token_sequences(docs, tokenizer, length, end_id, ranks), "token-sequences")
     first, size = {}, 0
     for task, n in sorted(made.groupBy("task").count().collect()):  # one row for each task of the scan
         first[task], size = size, size + n

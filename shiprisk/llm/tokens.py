@@ -7,8 +7,10 @@ encoded once, and the ids of a text are gathered from the cache.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -30,14 +32,25 @@ class _Numbers(dict):
 
 
 class WordTokenizer:
-    """Encodes batches of texts exactly as the tokenizer file does, word by word."""
+    """Encodes batches of texts exactly as the tokenizer file does, word by word.
 
-    def __init__(self, path: str, cache_words: int = 1_000_000):
+    ``ranks`` may name the same vocabulary as a rank file. Words of Latin letters are then
+    merged by it, in half the time.
+    """
+
+    def __init__(self, path: str, ranks: str | None = None, cache_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._merge = None
+        if ranks:
+            from tiktoken import Encoding
+
+            with open(ranks, "rb") as lines:
+                table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+            self._merge = Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={}).encode_ordinary
         self._cache_words = cache_words
         self.clear()
 
@@ -88,14 +101,23 @@ class WordTokenizer:
             strings.append(numbers.before + (word[:-1] if cut else word))
             tails.append(word[-1] if cut else "")
             edged.append(bool(numbers.before) and (not word or word[0].isspace() or word[-1].isspace()))
-        distinct = list({*strings, *tails})
-        encoded = {string: e.ids for string, e in zip(distinct, self._tokenizer.encode_batch_fast(
-            distinct, add_special_tokens=False))}
+        encoded = self._encode({*strings, *tails})
         self._add([encoded[string] + encoded[tail] if tail else encoded[string]
                    for string, tail in zip(strings, tails)], np.array(edged, bool))
         numbers.new = []
         self._spaced.free = self._exact.free = self._words
 
+    def _encode(self, strings: set[str]) -> dict[str, list[int]]:
+        merge, out, others = self._merge, {}, []
+        for s in strings:
+            if merge and s[1:].isalpha() and s[0] == " " and max(s) < "\u0250":
+                out[s] = merge(s)
+            else:
+                others.append(s)
+        if others:
+            out.update(zip(others, [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
+        return out
+
     def _add(self, ids: list[list[int]], edged: np.ndarray) -> None:
         """Append the token ids of new words to the pool."""
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -111,11 +133,7 @@ class WordTokenizer:
         self._words, self._used = n, end
 
 
-_READY: dict[str, WordTokenizer] = {}
-
-
-def tokenizer_for(path: str) -> WordTokenizer:
+@cache
+def tokenizer_for(path: str, ranks: str | None = None) -> WordTokenizer:
     """The tokenizer of this Python process for a file; tasks that follow reuse its cache."""
-    if path not in _READY:
-        _READY[path] = WordTokenizer(path)
-    return _READY[path]
+    return WordTokenizer(path, ranks)

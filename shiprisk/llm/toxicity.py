@@ -165,7 +165,7 @@ def fit_model(texts: list[str | None], labels: list[int], seed: int = 0) -> Toxi
         seen[label, "w"].append(np.unique(np.concatenate([f[0] for f in found])))
         seen[label, "c"].append(np.unique(np.concatenate([f[2][f[3].astype(bool)] for f in found])))
     model = ToxicityModel(*(association(seen[1, kind], seen[0, kind]) for kind in "wc"))
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(labels)) < 2:
         model.scale = (0.0, 8.0 if len(y) and y[0] else -8.0)
         return model
     vectors = [model.vectors(t) for t in texts]
