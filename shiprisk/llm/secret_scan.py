@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 #: Known forms in the order that breaks ties: pattern, group that is measured, least length.
 FORMS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 #: Only texts that match these can hold a span of the form; they are quick to search for.
 _HINTS = {"assign": r"""(?i:word|passwd|secret|token|key)["']?\x20*[:=]""", "access": "AKIA", "hex": r"[0-9a-f]{32}"}
