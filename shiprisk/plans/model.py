@@ -5,20 +5,19 @@ Every job starts from the labelled feature table, written once per job and
 read back so that model fitting iterates over stored columns rather than
 recomputing windows and joins.
 
-``FitBudget`` bounds the work of a job. The default runs the workflow as
-specified (candidate tree counts of 200-800, 50 candidates, 3 folds). With
-MLlib's per-level jobs a tree costs about a second on one machine, so the full
-search is a cluster-sized job; ``QUICK`` caps the trees per fit for a run on a
-single machine and is what the ``*_quick`` jobs use.
+A tree costs about a second on one machine, as MLlib runs a job per tree
+level. Single fits take minutes; the full search (50 candidates, 3 folds, 200 to
+800 trees each) is work for a cluster.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,29 +34,14 @@ log = logging.getLogger(__name__)
 LABEL = "disrupted"
 
 
-@dataclass(frozen=True)
-class FitBudget:
-    """Limits on model fitting: trees per search fit and per single fit
-    (None = as specified) and how many fits run at once."""
-    search_max_trees: int | None = None
-    fit_max_trees: int | None = None
-    parallelism: int = 4
-    candidates: int = MD.SEARCH_CANDIDATES
+#: Fits that run at once, as concurrent Spark jobs.
+PARALLEL_FITS = 4
 
 
-FULL = FitBudget()
-QUICK = FitBudget(search_max_trees=2, fit_max_trees=40, parallelism=8)
-
-
-def _cap(params: dict, max_trees: int | None) -> dict:
-    if max_trees is None or params["n_estimators"] <= max_trees:
-        return dict(params)
-    return dict(params, n_estimators=max_trees)
-
-
-def models_root(spark: SparkSession) -> str:
-    """Shared folder for disruption model bundles, below the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/models/disruption"
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    """Shared folder for the disruption models of one data folder, below the checkpoint folder."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/models/disruption-{key}"
 
 
 # ------------------------------------------------------------------ inputs
@@ -78,6 +62,7 @@ def _prepared(spark: SparkSession, data_dir: str):
     split.write.parquet(path)
     split = spark.read.parquet(path)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    train = SA.stratified_folds(train.drop("split"), LABEL)  # before encoding: the folds depend on all columns
     encoders = MD.fit_encoders(train)
     enc_path = work_dir(spark, "encoders")
     encoders.write.parquet(enc_path)
@@ -86,8 +71,7 @@ def _prepared(spark: SparkSession, data_dir: str):
     enc_train_path, enc_test_path = work_dir(spark, "train"), work_dir(spark, "test")
     MD.encode(train, encoders).write.parquet(enc_train_path)
     MD.encode(test, encoders).write.parquet(enc_test_path)
-    return (split, encoders, spark.read.parquet(enc_train_path).persist(),
-            spark.read.parquet(enc_test_path).persist(), cols)
+    return split, encoders, spark.read.parquet(enc_train_path), spark.read.parquet(enc_test_path), cols
 
 
 # ------------------------------------------------------------------ simple jobs
@@ -158,69 +142,54 @@ def _test_measures(scored: DataFrame) -> dict:
     return {"recall": m.recall, "precision": m.precision, "f1": m.f1, "roc_auc": auc, "tp": m.tp, "fp": m.fp}
 
 
-def fit_disruption_classifier(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+def fit_disruption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset boosted trees fitted on the training split; test rows scored."""
     _, _, train, test, cols = _prepared(spark, data_dir)
-    model = MD.fit_classifier(train, cols, _cap(MD.PRESET, budget.fit_max_trees), LABEL)
+    model = MD.fit_classifier(train, cols, MD.PRESET, LABEL)
     return MD.predict(model, test, cols).select(
         "shipment_id", "ingested_at", F.col(LABEL).alias("label"), "probability", "prediction")
 
 
-def _cross_validate(spark: SparkSession, train: DataFrame, cols: list[str], candidates: list[dict],
-                    budget: FitBudget) -> list[tuple[int, float, list[float]]]:
+def _cross_validate(train: DataFrame, cols: list[str], candidates: list[dict]) -> list[tuple[int, float, list[float]]]:
     """Mean and per-fold recall of class 1 for each candidate; fits run
-    ``budget.parallelism`` at a time as concurrent Spark jobs."""
-    folded = SA.stratified_folds(train, LABEL).persist()
-    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    ``PARALLEL_FITS`` at a time as concurrent Spark jobs."""
+    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
 
     def run(task):
         i, f = task
-        fit = folded.where(F.col("fold") != f).drop("fold")
-        held = folded.where(F.col("fold") == f).drop("fold")
-        model = MD.fit_classifier(fit, cols, _cap(candidates[i], budget.search_max_trees), LABEL)
+        fit = train.where(F.col("fold") != f).drop("fold")
+        held = train.where(F.col("fold") == f).drop("fold")
+        model = MD.fit_classifier(fit, cols, candidates[i], LABEL)
         return i, f, MD.recall_of(MD.predict(model, held, cols), LABEL)
 
     tasks = [(i, f) for i in range(len(candidates)) for f in folds]
-    with ThreadPoolExecutor(max_workers=budget.parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         results = list(pool.map(run, tasks))
-    folded.unpersist()
     by = {}
     for i, f, r in results:
         by.setdefault(i, {})[f] = r
     return [(i, sum(by[i].values()) / len(by[i]), [by[i][f] for f in folds]) for i in sorted(by)]
 
 
-_CV_RESULTS: dict = {}
-
-
-def _cross_validate_once(spark: SparkSession, data_dir: str, train: DataFrame, cols: list[str],
-                         candidates: list[dict], budget: FitBudget):
-    """Cross-validation results, computed once per application, data folder and budget."""
-    key = (spark.sparkContext.applicationId, data_dir, budget)
-    if key not in _CV_RESULTS:
-        _CV_RESULTS[key] = _cross_validate(spark, train, cols, candidates, budget)
-    return _CV_RESULTS[key]
-
-
-def _search(spark: SparkSession, data_dir: str, budget: FitBudget):
+def _search(spark: SparkSession, data_dir: str):
     split, encoders, train, test, cols = _prepared(spark, data_dir)
-    candidates = MD.draw_candidates(budget.candidates)
-    results = _cross_validate_once(spark, data_dir, train, cols, candidates, budget)
+    candidates = MD.draw_candidates()
+    results = _cross_validate(train, cols, candidates)
     best_i, best_mean, _ = max(results, key=lambda r: (r[1], -r[0]))
     best = candidates[best_i]
-    model = MD.fit_classifier(train, cols, _cap(best, budget.fit_max_trees), LABEL)
+    model = MD.fit_classifier(train, cols, best, LABEL)
     return split, encoders, train, test, cols, candidates, results, best_i, best_mean, model
 
 
-def cross_validate_candidates(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+def cross_validate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, train, _, cols = _prepared(spark, data_dir)
-    results = _cross_validate_once(spark, data_dir, train, cols, MD.draw_candidates(budget.candidates), budget)
+    results = _cross_validate(train, cols, MD.draw_candidates())
     schema = "candidate int, mean_recall double, fold_recalls array<double>"
     return spark.createDataFrame([(i, m, f) for i, m, f in results], schema)
 
 
-def random_search_cv(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
-    _, _, _, test, cols, candidates, _, best_i, best_mean, model = _search(spark, data_dir, budget)
+def random_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, test, cols, candidates, _, best_i, best_mean, model = _search(spark, data_dir)
     test_recall = MD.recall_of(MD.predict(model, test, cols), LABEL)
     c = candidates[best_i]
     row = (best_i, *[int(c[k]) if k in MD.INT_PARAMS else float(c[k]) for k in MD.PARAM_GRID],
@@ -230,16 +199,16 @@ def random_search_cv(spark: SparkSession, data_dir: str, budget: FitBudget = FUL
     return spark.createDataFrame([row], schema)
 
 
-def train_model(spark: SparkSession, data_dir: str, budget: FitBudget = FULL, root: str | None = None) -> dict:
+def train_model(spark: SparkSession, data_dir: str, root: str | None = None) -> dict:
     """Full training: search, refit, test measures, class report, saved bundle."""
-    _, encoders, _, test, cols, candidates, _, best_i, _, model = _search(spark, data_dir, budget)
+    _, encoders, _, test, cols, candidates, _, best_i, _, model = _search(spark, data_dir)
     scored = MD.predict(model, test, cols).persist()
     measures = _test_measures(scored)
     report = MT.classification_report(_scored_frame(scored), prediction=F.col("prediction") == 1).collect()
     log.info("classification report:\n%s", "\n".join(
         f"{r.row_label:>12} {r.precision} {r.recall} {r.f1} {r.support}" for r in report))
     params = {k: float(v) for k, v in candidates[best_i].items()}
-    path = MD.save_bundle(spark, root or models_root(spark), model, encoders, cols, params)
+    path = MD.save_bundle(spark, root or models_root(spark, data_dir), model, encoders, cols, params)
     scored.unpersist()
     return dict(measures, best_params=params, model_path=path)
 
@@ -248,26 +217,23 @@ TRAIN_RESULT_SCHEMA = ("recall double, precision double, f1 double, roc_auc doub
                        "best_params map<string,double>, model_path string")
 
 
-def train_disruption_model(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
-    r = train_model(spark, data_dir, budget)
+def train_disruption_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = train_model(spark, data_dir)
     return spark.createDataFrame([(r["recall"], r["precision"], r["f1"], r["roc_auc"], r["best_params"],
                                    r["model_path"])], TRAIN_RESULT_SCHEMA)
 
 
-def save_model_bundle(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
-    """Fit the preset model, save it as the latest bundle and list the bundle's parts."""
-    _, encoders, train, _, cols = _prepared(spark, data_dir)
-    params = _cap(MD.PRESET, budget.fit_max_trees)
-    model = MD.fit_classifier(train, cols, params, LABEL)
-    path = MD.save_bundle(spark, models_root(spark), model, encoders, cols, {k: float(v) for k, v in params.items()})
-    _, enc, feats, _ = MD.load_bundle(spark, path)
+def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train as ``train_disruption_model`` does, save the chosen model and list the bundle's parts."""
+    path = train_model(spark, data_dir)["model_path"]
+    model, enc, feats, _ = MD.load_bundle(spark, path)
     return spark.createDataFrame([(path, json.dumps(feats), enc.count(), model.getNumTrees)],
                                  "model_path string, features string, encoded_values long, trees int")
 
 
-def score_shipments(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+def score_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train as ``train_disruption_model`` does, reload the saved bundle and score the test split."""
-    r = train_model(spark, data_dir, budget)
+    r = train_model(spark, data_dir)
     model, encoders, cols, _ = MD.load_bundle(spark, r["model_path"])
     test = split_rows(spark, data_dir).where("split = 'test'")
     return MD.score_rows(model, encoders, cols, test).select(
@@ -281,10 +247,10 @@ def open_shipment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.where(F.col("is_latest") & ~F.col("has_outcome")).drop("is_latest", "has_outcome")
 
 
-def score_new_shipments(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
-    """Score every open shipment with the latest saved bundle (fitting and
-    saving the preset model first if none exists) and write the scores table."""
-    model, encoders, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir, budget))
+def score_new_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every open shipment with the latest saved bundle (training
+    one first if none exists) and write the scores table."""
+    model, encoders, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir))
     scores = MD.score_rows(model, encoders, cols, open_shipment_features(spark, data_dir)) \
         .select("shipment_id", "probability", "prediction")
     out = work_dir(spark, "open_shipment_scores")
@@ -292,37 +258,38 @@ def score_new_shipments(spark: SparkSession, data_dir: str, budget: FitBudget =
     return spark.read.parquet(out)
 
 
-def _latest_or_new_bundle(spark: SparkSession, data_dir: str, budget: FitBudget) -> str:
-    root = models_root(spark)
+def _latest_or_new_bundle(spark: SparkSession, data_dir: str) -> str:
+    root = models_root(spark, data_dir)
     try:
         return MD.latest_bundle(spark, root)
-    except Exception:
-        save_model_bundle(spark, data_dir, budget)
-        return MD.latest_bundle(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return train_model(spark, data_dir)["model_path"]
 
 
-def model_feature_importance(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
-    """Per model input of the latest saved bundle (fitting and saving the
-    preset model first if none exists): its share of the trees' split gain,
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input of the latest saved bundle (training one
+    first if none exists): its share of the trees' split gain,
     so operations staff can see what drives the disruption scores."""
-    model, _, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir, budget))
+    model, _, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir))
     weights = model.featureImportances.toArray().tolist()
     rows = [(i, c, float(weights[i]) if i < len(weights) else 0.0) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
-def class_weight_sweep(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+def class_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset fit once per positive-class weight, measured on the test split."""
     _, _, train, test, cols = _prepared(spark, data_dir)
 
     def run(w):
-        model = MD.fit_classifier(train, cols, _cap(dict(MD.PRESET, scale_pos_weight=w), budget.fit_max_trees),
+        model = MD.fit_classifier(train, cols, dict(MD.PRESET, scale_pos_weight=w),
                                   LABEL)
         scored = MD.predict(model, test, cols)
         m = _test_measures(scored)
         return (int(w), m["recall"], m["precision"], m["f1"], m["roc_auc"], int(m["tp"] + m["fp"]))
 
-    with ThreadPoolExecutor(max_workers=min(budget.parallelism, len(SA.POSITIVE_WEIGHTS))) as pool:
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(SA.POSITIVE_WEIGHTS))) as pool:
         rows = list(pool.map(run, SA.POSITIVE_WEIGHTS))
     return spark.createDataFrame(rows, "pos_weight int, recall double, precision double, f1 double, "
                                        "roc_auc double, positives_predicted long")
@@ -347,7 +314,7 @@ def best_iteration(losses: list[float], patience: int = EARLY_STOPPING_PATIENCE)
     return best_k
 
 
-def early_stopping_fit(spark: SparkSession, data_dir: str, budget: FitBudget = FULL) -> DataFrame:
+def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset model with early stopping on validation log loss.
 
     A tenth of the training rows (stratified, seeded) is held for validation.
@@ -359,7 +326,7 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, budget: FitBudget = F
     marked = SA.stratified_split(train, LABEL, test_share=VALIDATION_SHARE, seed=SA.SEED)
     fit_rows = marked.where("split = 'train'").drop("split")
     valid = marked.where("split = 'test'").drop("split")
-    params = _cap(MD.PRESET, budget.fit_max_trees)
+    params = MD.PRESET
     model = MD.fit_classifier(fit_rows, cols, params, LABEL)
     # MLlib's logistic loss is twice the log loss (labels in {-1, 1}, margin 2F).
     losses = [x / 2.0 for x in model.evaluateEachIteration(
@@ -370,25 +337,3 @@ def early_stopping_fit(spark: SparkSession, data_dir: str, budget: FitBudget = F
     auc = _test_measures(MD.predict(kept, test, cols))["roc_auc"]
     return spark.createDataFrame([(keep, float(losses[keep - 1]), float(auc))],
                                  "trees_used int, validation_log_loss double, test_roc_auc double")
-
-
-# ------------------------------------------------------------------ quick-budget jobs
-
-def _quick(job):
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return job(spark, data_dir, QUICK)
-    run.__name__ = f"{job.__name__}_quick"
-    run.__doc__ = f"{job.__name__} with the single-machine fit budget ``QUICK``."
-    return run
-
-
-fit_disruption_classifier_quick = _quick(fit_disruption_classifier)
-cross_validate_candidates_quick = _quick(cross_validate_candidates)
-random_search_cv_quick = _quick(random_search_cv)
-train_disruption_model_quick = _quick(train_disruption_model)
-save_model_bundle_quick = _quick(save_model_bundle)
-score_shipments_quick = _quick(score_shipments)
-score_new_shipments_quick = _quick(score_new_shipments)
-class_weight_sweep_quick = _quick(class_weight_sweep)
-early_stopping_fit_quick = _quick(early_stopping_fit)
-model_feature_importance_quick = _quick(model_feature_importance)

@@ -18,8 +18,7 @@ from shiprisk.session import work_dir
 from shiprisk.sources import tables
 
 
-def run_refresh(spark: SparkSession, manifest: DataFrame, lines: DataFrame, live_dir: str,
-                budget: model_jobs.FitBudget = model_jobs.FULL) -> list[tuple[str, str, int]]:
+def run_refresh(spark: SparkSession, manifest: DataFrame, lines: DataFrame, live_dir: str) -> list[tuple[str, str, int]]:
     """Run every step against the raw tables in ``live_dir``; returns
     (step, detail, rows) records."""
     steps = []
@@ -32,22 +31,17 @@ def run_refresh(spark: SparkSession, manifest: DataFrame, lines: DataFrame, live
     names = views.register_report_views(spark, ship_path, rep_path)
     for r in views.view_row_counts(spark, names).collect():
         steps.append(("view", r.view_name, int(r.row_count)))
-    result = model_jobs.train_model(spark, live_dir, budget)
+    result = model_jobs.train_model(spark, live_dir)
     steps.append(("model", result["model_path"], 0))
     steps.append(("model_roc_auc", f"{result['roc_auc']:.4f}" if result["roc_auc"] is not None else "", 0))
-    scores = model_jobs.score_new_shipments(spark, live_dir, budget)
+    scores = model_jobs.score_new_shipments(spark, live_dir)
     steps.append(("scores", "open shipments", scores.count()))
     return steps
 
 
-def end_to_end_refresh(spark: SparkSession, data_dir: str, budget: model_jobs.FitBudget = model_jobs.FULL) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     live = work_dir(spark, "live")
     for name in ("shipments", "supplier_reports"):
         tables.read_table(spark, data_dir, name).write.parquet(tables.table_path(live, name))
-    steps = run_refresh(spark, tables.feed_manifest(spark, data_dir), tables.feed_lines(spark, data_dir), live, budget)
+    steps = run_refresh(spark, tables.feed_manifest(spark, data_dir), tables.feed_lines(spark, data_dir), live)
     return spark.createDataFrame(steps, "step string, detail string, rows bigint")
-
-
-def end_to_end_refresh_quick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``end_to_end_refresh`` with the single-machine fit budget."""
-    return end_to_end_refresh(spark, data_dir, model_jobs.QUICK)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
 def latest_path(spark: SparkSession, root: str) -> str | None:
     try:
         row = spark.read.parquet(_log(root)).orderBy(F.desc("version"), F.desc("path")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row.path if row else None
 

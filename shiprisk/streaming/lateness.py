@@ -3,29 +3,21 @@
 A row is on time when it has a ship date and was loaded at most
 ``ALLOWED_LATENESS_DAYS`` days after the end of its ship day; otherwise it is
 late. Late rows go, unchanged, to a quarantine table through the exactly-once
-Parquet file sink. Per ship day, a stateful operator counts on-time
-shipments and disruptions and the day's late rows; once the load-time
-watermark passes the day's close it marks the totals final. The state is one
-small record per ship day.
+Parquet file sink. A streaming aggregation counts on-time shipments and
+disruptions and the late rows of each ship day; once a load comes after the
+day's close, its totals are final. The state is one small record per ship day.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shiprisk.functions import disrupted_flag
-from shiprisk.sources.versioned import latest_path, write_version
+from shiprisk.sources.versioned import write_version
 
 ALLOWED_LATENESS_DAYS = 7
 
-DAY_SCHEMA = "report_date date, shipments long, disruptions long, late_rows long, final boolean"
-STATE_SCHEMA = "shipments long, disruptions long, late_rows long, final boolean"
-
 
 def classify(stream: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """Add ``report_date``, ``close_at`` (end of the ship day plus the
@@ -39,52 +31,26 @@ def classify(stream: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> D
     })
 
 
-def _update_day(key, batches, state):
-    (report_date,) = key
-    if state.hasTimedOut:
-        shipments, disruptions, late, _ = state.get
-        state.update((shipments, disruptions, late, True))
-        yield pd.DataFrame({"report_date": [report_date], "shipments": [shipments], "disruptions": [disruptions],
-                            "late_rows": [late], "final": [True]})
-        return
-    shipments, disruptions, late, final = state.get if state.exists else (0, 0, 0, False)
-    for pdf in batches:
-        on_time = pdf["on_time"].astype(bool)
-        shipments += int(on_time.sum())
-        disruptions += int((on_time & (pdf["d"] == 1)).sum())
-        late += int((~on_time).sum())
-    if not final:
-        close_ms = int((dt.datetime.combine(report_date, dt.time()) - dt.datetime(1970, 1, 1)
-                        + dt.timedelta(days=1 + ALLOWED_LATENESS_DAYS)).total_seconds() * 1000)
-        if close_ms > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(close_ms)
-        else:
-            final = True
-    state.update((shipments, disruptions, late, final))
-    yield pd.DataFrame({"report_date": [report_date], "shipments": [shipments], "disruptions": [disruptions],
-                        "late_rows": [late], "final": [final]})
-
-
 def day_totals(classified: DataFrame) -> DataFrame:
-    """Stateful per-day counts keyed by ship day, on the load-time watermark."""
-    events = (classified.where(F.col("report_date").isNotNull())
-              .select("report_date", "on_time", disrupted_flag("status").alias("d"),
-                      F.col("ingested_at").cast("timestamp").alias("__loaded"))
-              .withWatermark("__loaded", "0 seconds"))
-    return events.groupBy("report_date").applyInPandasWithState(
-        _update_day, DAY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    """Running counts per ship day, and the greatest load time seen for it.
+
+    Whether a row is late depends on the row alone, so rows count in any order and
+    however a load is spread over files and micro-batches.
+    """
+    return (classified.where(F.col("report_date").isNotNull()).groupBy("report_date")
+            .agg(F.count_if("on_time").alias("shipments"),
+                 F.count_if(F.col("on_time") & (disrupted_flag("status") == 1)).alias("disruptions"),
+                 F.count_if(~F.col("on_time")).alias("late_rows"),
+                 F.max("close_at").alias("close_at"), F.max("ingested_at").alias("loaded")))
 
 
-def _merge_days(result_root: str):
+def _publish_days(result_root: str):
+    """Store all days as a new version; a day is final once any load came after its close."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_path(spark, result_root)
-        if previous is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(previous)
-            merged = old.join(batch.select("report_date"), "report_date", "left_anti").unionByName(batch)
-        write_version(merged, result_root, batch_id)
+        newest = batch.agg(F.max("loaded").alias("newest"))  # one row
+        days = batch.crossJoin(F.broadcast(newest)).select(
+            "report_date", "shipments", "disruptions", "late_rows", (F.col("newest") > F.col("close_at")).alias("final"))
+        write_version(days, result_root, batch_id)
     return publish
 
 
@@ -97,6 +63,6 @@ def run_lateness(stream: DataFrame, result_root: str, quarantine_path: str, chec
             .writeStream.format("parquet").option("path", quarantine_path)
             .option("checkpointLocation", f"{checkpoint_root}/late").outputMode("append")
             .trigger(**trigger).start())
-    days = (day_totals(classified).writeStream.outputMode("update").foreachBatch(_merge_days(result_root))
+    days = (day_totals(classified).writeStream.outputMode("complete").foreachBatch(_publish_days(result_root))
             .option("checkpointLocation", f"{checkpoint_root}/days").trigger(**trigger).start())
     return late, days

@@ -46,3 +46,12 @@ def test_running_totals_many_buckets(spark):
     ranks = sorted(r.k for r in out)
     for r in out:
         assert r.v_le == ranks.index(r.k) + 1
+
+
+def test_areas_hold_beyond_the_long_range(spark, monkeypatch):
+    counts = spark.createDataFrame([(0.2, 1_000_000_000, 6_000_000_000), (0.8, 4_000_000_000, 1_000_000_000)],
+                                   "score double, pos long, neg long")
+    monkeypatch.setattr(M, "_score_counts", lambda scored: counts)
+    area = M.roc_auc(None).first()["roc_auc"]
+    assert abs(area - (1 * 6 / 2 + 4 * (6 + 1 / 2)) / (5 * 7)) < 1e-12
+    assert abs(M.average_precision(None).first()["average_precision"] - (4 / 5 * 4 / 5 + 1 / 5 * 5 / 12)) < 1e-12
