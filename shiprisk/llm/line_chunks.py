@@ -44,13 +44,30 @@ def chunks(text: str | None, long_line: int = 20, divisor: int = 4) -> list[tupl
     return out
 
 
-def _occurrences(docs: DataFrame, min_words: int, with_text: bool) -> DataFrame:
-    """One row for each chunk of at least ``min_words`` words: its row of ``docs``, place and hash."""
+def _bitmap(hashes: DataFrame) -> bytes:
+    """2**24 bits of which those that the hashes end in are set: 2 MB however many hashes there are."""
+    place = F.col("hash").bitwiseAND((1 << 24) - 1)
+    words = hashes.groupBy(F.shiftright(place, 3).alias("at")).agg(
+        F.bit_or(F.pow(F.lit(2), place.bitwiseAND(7)).cast("int")).alias("bits")).collect()
+    bitmap = bytearray(1 << 21)
+    for at, bits in words:
+        bitmap[at] = bits
+    return bytes(bitmap)
+
+
+def _occurrences(docs: DataFrame, min_words: int, among: bytes | None = None) -> DataFrame:
+    """One row for each chunk of at least ``min_words`` words: its row of ``docs``, place and hash.
+
+    With a bitmap ``among``, only chunks whose hashes may be in it, together with their text.
+    """
+    with_text = among is not None
+    shared = docs.sparkSession.sparkContext.broadcast(among)
     schema = "row_id string, doc_id long, first long, last long, hash long" + ", chunk string" * with_text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row_id", "doc_id", "first", "last", "hash"] + ["chunk"] * with_text
         types = [pa.string()] + [pa.int64()] * 4 + [pa.string()] * with_text
+        seen = shared.value
         for batch in pieces(batches, 512):
             rows = []
             for row_id, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -60,6 +77,8 @@ def _occurrences(docs: DataFrame, min_words: int, with_text: bool) -> DataFrame:
                         lines = lines or text.split("\n")
                         chunk = "\n".join(lines[first:last])
                         digest = xxhash.xxh64_intdigest(chunk, 7)
+                        if with_text and not seen[(digest & 0xFFFFFF) >> 3] >> (digest & 7) & 1:
+                            continue
                         rows.append((row_id, doc_id, first, last, digest - (digest >> 63 << 64), chunk)[:len(names)])
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -87,11 +106,11 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 20) -> DataFrame:
     content; exact copies of such a row change alike and keep one copy of a passage each.
     """
     own = docs.select("doc_id", "text").withColumn("row_id", _row_id())
-    found = saved(_occurrences(own, min_words, False), "chunks")
+    found = saved(_occurrences(own, min_words), "chunks")
     repeated = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "row_id")).alias(
         "kept")).where("n > 1")
     repeated = saved(repeated, "repeated-chunks")
-    texts = _occurrences(own, min_words, True).join(repeated.select("hash"), "hash", "left_semi")
+    texts = _occurrences(own, min_words, _bitmap(repeated)).join(repeated.select("hash"), "hash", "left_semi")
     equal = texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a = b").select("hash")
     copies = found.join(repeated.join(equal, "hash"), "hash").where(
         F.struct("doc_id", "first", "row_id") != F.col("kept"))

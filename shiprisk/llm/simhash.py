@@ -72,7 +72,7 @@ def close_links(prints: DataFrame) -> DataFrame:
     flips = flips.withColumn("cell", segment_counts(F.col("pivot")))
     cells = (flips.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
              .where("low <> high").select("cell"))
-    near = flips.join(cells, "cell", "left_semi")
+    near = saved(flips.join(cells, "cell", "left_semi").select("bits", "pivot"), "near-pivots")
     pivots = near.groupBy("pivot").agg(F.min("bits").alias("b"), F.max("bits").alias("top")).where("b <> top")
     links = near.join(pivots, "pivot").where("bits <> b")
     return (links.where(F.bit_count(F.col("bits").bitwiseXOR(F.col("b"))) <= 2)
