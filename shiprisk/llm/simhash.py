@@ -70,7 +70,9 @@ def close_links(prints: DataFrame) -> DataFrame:
     """
     flips = prints.select("bits", F.explode(_flips(F.col("bits"))).alias("pivot"))
     flips = flips.withColumn("cell", segment_counts(F.col("pivot")))
-    cells = (flips.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
+    reached = prints.select("bits", F.explode(F.array_distinct(F.transform(
+        _flips(F.col("bits")), segment_counts))).alias("cell"))  # many pivots share a cell
+    cells = (reached.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
              .where("low <> high").select("cell"))
     near = saved(flips.join(cells, "cell", "left_semi").select("bits", "pivot"), "near-pivots")
     pivots = near.groupBy("pivot").agg(F.min("bits").alias("b"), F.max("bits").alias("top")).where("b <> top")
