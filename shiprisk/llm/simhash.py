@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,39 +47,56 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def segment_counts(bits: Column) -> Column:
-    """Set bits of each 4-bit segment, as the 16 hexadecimal digits of a long."""
-    one = F.lit(0x1111111111111111)
-    a, b, c, d = (F.shiftrightunsigned(bits, k).bitwiseAND(one) for k in range(4))
-    return a + b + c + d
+    """Set bits of each 2-bit segment, in the places of the segment."""
+    next_bit, firsts = F.shiftrightunsigned(bits, 1), F.lit(0x5555555555555555)
+    both = bits.bitwiseAND(next_bit).bitwiseAND(firsts)
+    return bits.bitwiseXOR(next_bit).bitwiseAND(firsts).bitwiseOR(F.shiftleft(both, 1))  # adds without overflow
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+#: Three of five runs of neighbouring segments, each choice as a mask over the counts.
+_RUNS = [(1 << b) - (1 << a) for a, b in pairwise((0, 12, 24, 36, 50, 64))]
+GRID = [_signed(sum(runs)) for runs in combinations(_RUNS, 3)]
 
 
 def _flips(bits: Column) -> Column:
     """``bits`` itself and the 64 numbers that differ from it in one bit."""
-    masks = F.array(F.lit(0), *[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)])
+    masks = F.array(F.lit(0), *[F.lit(_signed(1 << i)) for i in range(64)])
     return F.transform(masks, lambda m: bits.bitwiseXOR(m))
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows (key, bits) whose key has two or more different ``bits``, and ``low``, the smallest of them.
+
+    The rows are shuffled once; the grouping and the join both use that partitioning.
+    """
+    rows = rows.repartition(key)
+    groups = rows.groupBy(key).agg(F.min("bits").alias("low"), F.max("bits").alias("high")).where("low <> high")
+    return rows.join(groups.drop("high").hint("merge"), key)
+
+
 def close_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints at most two bits apart.
 
-    Two fingerprints differ in at most two bits exactly if some number, their pivot, lies
-    within one bit of both. The pivot's segment counts then lie within Manhattan distance
-    one of both counts. So a grid over the counts finds the cells that two or more
-    fingerprints reach, and only pivots in those cells are compared. Every fingerprint of
-    a pivot links to the pivot's smallest one: a group gives as many links as members,
-    never all its pairs.
+    The Manhattan distance of two fingerprints' segment counts is at most the number of
+    bits in which they differ. Two differing bits change the counts of at most two of five
+    runs of segments, so close fingerprints share a grid cell: equal counts in three runs.
+    Only fingerprints that share a cell go on.
+
+    Two of these differ in at most two bits exactly if some number, their pivot, lies within
+    one bit of both. Every fingerprint of a pivot links to the pivot's smallest one: a group
+    gives as many links as members, never all its pairs.
     """
-    flips = prints.select("bits", F.explode(_flips(F.col("bits"))).alias("pivot"))
-    flips = flips.withColumn("cell", segment_counts(F.col("pivot")))
-    reached = prints.select("bits", F.explode(F.array_distinct(F.transform(
-        _flips(F.col("bits")), segment_counts))).alias("cell"))  # many pivots share a cell
-    cells = (reached.groupBy("cell").agg(F.min("bits").alias("low"), F.max("bits").alias("high"))
-             .where("low <> high").select("cell"))
-    near = saved(flips.join(cells, "cell", "left_semi").select("bits", "pivot"), "near-pivots")
-    pivots = near.groupBy("pivot").agg(F.min("bits").alias("b"), F.max("bits").alias("top")).where("b <> top")
-    links = near.join(pivots, "pivot").where("bits <> b")
-    return (links.where(F.bit_count(F.col("bits").bitwiseXOR(F.col("b"))) <= 2)
-            .select(F.col("bits").alias("a"), "b").distinct())
+    counts = segment_counts(F.col("bits"))
+    cells = F.array(*[F.xxhash64(F.lit(i), counts.bitwiseAND(F.lit(mask))) for i, mask in enumerate(GRID)])
+    near = saved(_shared(prints.select("bits", F.explode(cells).alias("cell")), "cell").select("bits").distinct(),
+                 "near-fingerprints")
+    links = _shared(near.select("bits", F.explode(_flips(F.col("bits"))).alias("pivot")), "pivot")
+    return (links.where((F.col("bits") != F.col("low")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("low"))) <= 2))
+            .select(F.col("bits").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
