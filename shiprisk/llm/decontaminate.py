@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -58,15 +59,28 @@ class SeedIndex:
             seeds.append((key[order], owner[order], start[order]))
         return cls([i for i, _ in rows], vocabulary, items, seeds)
 
-    def overlaps(self, text: str | None, min_words: int, min_share: float) -> dict[int, tuple[int, int, int]]:
-        """Best overlap with each item: equal words, first word in the text, words it spans."""
-        ids = np.array([self.vocabulary.get(w, 0) for w in _WORD.findall((text or "").lower())], np.int64)
-        lines = set()
+    def overlaps(self, texts: list[str | None], min_words: int, min_share: float) -> list[dict[int, tuple[int, int, int]]]:
+        """Each text's best overlap with each item: equal words, first word in the text, words it spans."""
+        found = [_WORD.findall((t or "").lower()) for t in texts]
+        docs = [np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words)) for words in found]
+        gap = np.zeros(max(map(len, MASKS)), np.int64)  # no seed reaches from one text into the next
+        ids = np.concatenate([part for doc in docs for part in (doc, gap)])
+        begin = np.cumsum([0] + [len(doc) + len(gap) for doc in docs])
+        lines: list[set[tuple[int, int]]] = [set() for _ in docs]
         for mask, (keys, owner, at) in zip(MASKS, self.seeds):
+            if not len(keys):
+                continue
             start, key = seed_hashes(ids, mask)
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            for s, a, b in zip(start[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                lines.update(zip(owner[a:b].tolist(), (s - at[a:b]).tolist()))
+            low = np.searchsorted(keys, key)
+            hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == key)
+            high = np.searchsorted(keys, key[hit], side="right")
+            doc = np.searchsorted(begin, start[hit], side="right") - 1
+            for d, s, a, b in zip(doc.tolist(), (start[hit] - begin[doc]).tolist(), low[hit].tolist(), high.tolist()):
+                lines[d].update(zip(owner[a:b].tolist(), (s - at[a:b]).tolist()))
+        return [self._best(doc, at, min_words, min_share) for doc, at in zip(docs, lines)]
+
+    def _best(self, ids: np.ndarray, lines: set[tuple[int, int]], min_words: int,
+              min_share: float) -> dict[int, tuple[int, int, int]]:
         best: dict[int, tuple[int, int, int]] = {}
         for item, shift in lines:
             words = self.items[item]
@@ -116,10 +130,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in pieces(batches, 512):
+            for batch in pieces(batches, 64):
+                doc_ids, texts = (c.to_pylist() for c in batch.columns)
                 found = [(doc_id, index.item_ids[k], *v)
-                         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
-                         for k, v in sorted(index.overlaps(text, min_words, min_share).items())]
+                         for doc_id, best in zip(doc_ids, index.overlaps(texts, min_words, min_share))
+                         for k, v in sorted(best.items())]
                 columns = zip(*found) if found else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["doc_id", "item_id", "equal_words", "first_word", "span_words"])
