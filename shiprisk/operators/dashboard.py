@@ -9,7 +9,7 @@ and an empty list keeps nothing; a NULL carrier or origin matches no list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprisk.functions import clean_double, disrupted_flag, ratio
@@ -18,8 +18,8 @@ from shiprisk.functions import clean_double, disrupted_flag, ratio
 RISK_THRESHOLD = 0.5
 #: Number of equal-width risk bins on [0, 1].
 HISTOGRAM_BINS = 50
-#: Saved selections are a small user-maintained table; larger tables are refused.
-MAX_SAVED_FILTERS = 10_000
+#: Cells of [0, 1] in which a score is compared with the saved thresholds.
+THRESHOLD_CELLS = 1024
 
 
 # ---------------------------------------------------------------- selection
@@ -212,53 +212,64 @@ SELECT DISTINCT 'origin', origin FROM shipments WHERE origin IS NOT NULL
 #
 # Every saved selection is answered from one compact pre-aggregate of the
 # shipments keyed by (carrier, origin, ...). The big table is scanned once and
-# reduced map-side; only the compact table meets the broadcast selections.
+# reduced map-side; only the compact table is joined to the selections.
 
-def _checked_filters(filters: DataFrame) -> DataFrame:
-    n = filters.count()
-    if n > MAX_SAVED_FILTERS:
-        raise ValueError(f"{n} saved selections exceed the supported {MAX_SAVED_FILTERS}")
-    return filters.select("filter_id", "carriers", "origins", "risk_threshold")
+def _select(compact: DataFrame, filters: DataFrame) -> DataFrame:
+    """Pair each compact row with every saved selection that keeps it.
 
+    A selection has one key per listed carrier and origin, or ``*`` where it has
+    no list. A row has its own values and ``*`` as keys, so that each selection
+    meets it once and the join is on equal keys.
+    """
+    def listed(values: str) -> Column:
+        named = F.transform(F.array_distinct(values), lambda v: F.concat(F.lit("="), v))
+        return F.explode(F.when(F.col(values).isNull(), F.array(F.lit("*"))).otherwise(named))
 
-def _select(compact: DataFrame, filters: DataFrame) -> DataFrame:
-    """Pair each compact row with every saved selection that keeps it."""
-    f = F.broadcast(filters.alias("f"))
-    c = compact.alias("c")
-    keep = ((F.col("f.carriers").isNull() | F.coalesce(F.array_contains("f.carriers", F.col("c.carrier")), F.lit(False)))
-            & (F.col("f.origins").isNull() | F.coalesce(F.array_contains("f.origins", F.col("c.origin")), F.lit(False))))
-    return c.join(f, keep, "inner")
+    def own(value: str) -> Column:
+        return F.explode(F.array(F.lit("*"), F.concat(F.lit("="), F.col(value))))
 
+    f = (filters.select("*", listed("carriers").alias("carrier_key"))
+         .select("*", listed("origins").alias("origin_key")).drop("carriers", "origins"))
+    c = (compact.select("*", own("carrier").alias("carrier_key"))
+         .select("*", own("origin").alias("origin_key")))
+    return c.alias("c").join(f.alias("f"), ["carrier_key", "origin_key"])
 
-def _threshold_rank(filters: DataFrame):
-    """Sorted distinct thresholds and, per selection, the index of its own.
 
-    A score is above threshold t_j exactly when more than j of the sorted
-    thresholds lie below it, so one small integer per row answers every
-    selection's high-risk test.
-    """
-    thresholds = sorted({r[0] for r in filters.select("risk_threshold").distinct().collect()})
-    index = {t: i for i, t in enumerate(thresholds)}
-    mapping = F.create_map(*[x for t in thresholds for x in (F.lit(t), F.lit(index[t]))]) \
-        if thresholds else F.create_map()
-    ranked = filters.withColumn("t_idx", F.element_at(mapping, F.col("risk_threshold")))
-    return thresholds, ranked
+def _threshold_cell(value: Column) -> Column:
+    inside = F.greatest(F.least(value, F.lit(1.0)), F.lit(0.0))
+    cell = F.least(F.floor(inside * THRESHOLD_CELLS), F.lit(THRESHOLD_CELLS - 1)).cast("int")
+    return F.when(value.isNotNull(), cell)
+
 
+def _threshold_cells(filters: DataFrame) -> DataFrame:
+    """Distinct thresholds by cell of [0, 1], with the number of those in lower cells."""
+    held = (filters.select(clean_double("risk_threshold").alias("t")).where(F.col("t").isNotNull())
+            .groupBy(_threshold_cell(F.col("t")).alias("cell")).agg(F.collect_set("t").alias("in_cell")))
+    lower = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    return (bin_spine(filters.sparkSession, THRESHOLD_CELLS).withColumnRenamed("bin", "cell").join(held, "cell", "left")
+            .withColumn("in_cell", F.coalesce("in_cell", F.array().cast("array<double>")))
+            .withColumn("lower", F.coalesce(F.sum(F.size("in_cell")).over(lower), F.lit(0))))
 
-def _above_count(risk: Column, thresholds: list[float]) -> Column:
-    if not thresholds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(t)) for t in thresholds])
-    return F.size(F.filter(arr, lambda t: t < risk))
+
+def _count_below(rows: DataFrame, value: str, cells: DataFrame, name: str) -> DataFrame:
+    """Add the number of distinct thresholds below ``value``.
+
+    A score is above a threshold exactly when more thresholds lie below the score
+    than below the threshold, so one small integer per row answers every
+    selection's high-risk test.
+    """
+    return (rows.withColumn("cell", _threshold_cell(F.col(value))).join(cells, "cell", "left")
+            .withColumn(name, F.col("lower") + F.size(F.filter("in_cell", lambda t: t < F.col(value))))
+            .drop("cell", "lower", "in_cell"))
 
 
 def batch_kpis(shipments: DataFrame, filters: DataFrame) -> DataFrame:
-    filters = _checked_filters(filters)
-    thresholds, ranked = _threshold_rank(filters)
-    risk = clean_double("risk_score")
-    compact = (shipments.select("carrier", "origin", risk.alias("risk"),
-                                disrupted_flag("status").alias("d"))
-               .groupBy("carrier", "origin", _above_count(F.col("risk"), thresholds).alias("above"))
+    cells = _threshold_cells(filters)
+    ranked = _count_below(filters.withColumn("t", clean_double("risk_threshold")), "t", cells, "t_idx")
+    rows = shipments.select("carrier", "origin", clean_double("risk_score").alias("risk"),
+                            disrupted_flag("status").alias("d"))
+    compact = (_count_below(rows, "risk", cells, "above")
+               .groupBy("carrier", "origin", "above")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("dis"),
                     F.sum("risk").alias("risk_sum"), F.count("risk").alias("risk_n")))
     per = (_select(compact, ranked)
@@ -296,7 +307,6 @@ FROM dashboard_filters f LEFT JOIN per USING (filter_id)
 
 
 def batch_carrier_rates(shipments: DataFrame, filters: DataFrame) -> DataFrame:
-    filters = _checked_filters(filters)
     compact = (shipments.where(F.col("carrier").isNotNull())
                .groupBy("carrier", "origin")
                .agg(F.count(F.lit(1)).alias("n"), F.sum(disrupted_flag("status")).alias("dis")))
@@ -314,13 +324,12 @@ GROUP BY f.filter_id, s.carrier
 
 
 def batch_histograms(shipments: DataFrame, filters: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    filters = _checked_filters(filters)
-    thresholds, ranked = _threshold_rank(filters)
-    risk = clean_double("risk_score")
-    compact = (shipments.select("carrier", "origin", risk.alias("risk"))
-               .where(in_unit_range(F.col("risk")))
-               .groupBy("carrier", "origin", risk_bin(F.col("risk"), bins).alias("bin"),
-                        _above_count(F.col("risk"), thresholds).alias("above"))
+    cells = _threshold_cells(filters)
+    ranked = _count_below(filters.withColumn("t", clean_double("risk_threshold")), "t", cells, "t_idx")
+    rows = (shipments.select("carrier", "origin", clean_double("risk_score").alias("risk"))
+            .where(in_unit_range(F.col("risk"))))
+    compact = (_count_below(rows, "risk", cells, "above")
+               .groupBy("carrier", "origin", risk_bin(F.col("risk"), bins).alias("bin"), "above")
                .agg(F.count(F.lit(1)).alias("n")))
     per = (_select(compact, ranked)
            .groupBy("f.filter_id", "c.bin")
@@ -349,7 +358,6 @@ LEFT JOIN per ON per.filter_id = f.filter_id AND per.bin = b.range
 
 
 def batch_trends(shipments: DataFrame, filters: DataFrame) -> DataFrame:
-    filters = _checked_filters(filters)
     compact = (shipments.where(F.col("ship_date").isNotNull())
                .groupBy("carrier", "origin", F.to_date("ship_date").alias("day"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum(disrupted_flag("status")).alias("dis")))
@@ -385,7 +393,6 @@ FROM spine LEFT JOIN d USING (filter_id, ship_date)
 
 
 def batch_heatmaps(shipments: DataFrame, filters: DataFrame) -> DataFrame:
-    filters = _checked_filters(filters)
     risk = clean_double("risk_score")
     compact = (shipments.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
                .groupBy("carrier", "origin", "destination")

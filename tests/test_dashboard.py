@@ -61,3 +61,15 @@ def test_wide_heatmap_matches_long(spark):
             else:
                 assert v is None
     assert seen == len(long)
+
+
+def test_twenty_thousand_selections(spark):
+    s = spark.read.parquet(data_dir("sf0.001") + "/shipments.parquet")
+    filters = spark.range(20_000).selectExpr(
+        "id AS filter_id", "IF(id % 2 = 0, NULL, array('Polar Parcel', 'Polar Parcel', NULL)) AS carriers",
+        "IF(id % 3 = 0, NULL, array('CN', 'VN')) AS origins", "id / 20000 AS risk_threshold")
+    found = {r.filter_id: tuple(r)[1:] for r in D.batch_kpis(s, filters).collect()}
+    assert len(found) == 20_000
+    for i in (0, 1, 2, 3, 9_999, 10_000, 19_999):
+        chosen = D.filter_shipments(s, ["Polar Parcel"] if i % 2 else None, ["CN", "VN"] if i % 3 else None)
+        assert_rows_equal([found[i]], D.kpi_summary(chosen, i / 20000).collect())

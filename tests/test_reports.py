@@ -17,3 +17,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, job, sql, sf):
     assert_matches_sql(job(spark, data_dir(sf)), sql, data_dir(sf))
+
+
+@pytest.mark.parametrize("job,sql", CASES[2:], ids=[c[0].__name__ for c in CASES[2:]])
+def test_report_order(spark, job, sql):
+    assert_matches_sql(job(spark, data_dir("sf0.01")), sql, data_dir("sf0.01"), ordered=True)
