@@ -86,6 +86,18 @@ def _occurrences(docs: DataFrame, min_words: int, among: bytes | None = None) ->
     return docs.select("row_id", "doc_id", "text").mapInArrow(run, schema)
 
 
+def join_by_hash(found: DataFrame, repeated: DataFrame, share: int = 1000) -> DataFrame:
+    """Join chunks to the repeated ones (hash, n, ...) so that no frequent chunk fills a task.
+
+    At most ``share`` hashes can each hold over 1 / ``share`` of all chunks. These are sent to
+    every task, and only the chunks of other hashes are shuffled.
+    """
+    frequent = [row[0] for row in repeated.where(F.col("n") * share > found.count()).select("hash").collect()]
+    is_frequent = F.col("hash").isin(frequent)
+    return found.where(is_frequent).join(F.broadcast(repeated.where(is_frequent)), "hash").unionByName(
+        found.where(~is_frequent).join(repeated.where(~is_frequent), "hash"))
+
+
 def _without(text: Column, gone: Column) -> Column:
     """The text's lines that lie in none of the spans ``gone``."""
     return F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.exists(
@@ -110,9 +122,9 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 20) -> DataFrame:
     repeated = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "row_id")).alias(
         "kept")).where("n > 1")
     repeated = saved(repeated, "repeated-chunks")
-    texts = _occurrences(own, min_words, _bitmap(repeated)).join(repeated.select("hash"), "hash", "left_semi")
-    equal = texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a = b").select("hash")
-    copies = found.join(repeated.join(equal, "hash"), "hash").where(
+    equal = _occurrences(own, min_words, _bitmap(repeated)).groupBy("hash").agg(
+        F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a = b").select("hash")
+    copies = join_by_hash(found, saved(repeated.join(equal, "hash"), "confirmed-chunks")).where(
         F.struct("doc_id", "first", "row_id") != F.col("kept"))
     gone = copies.groupBy("row_id").agg(F.collect_set(F.array("first", "last")).alias("gone"))
     names = docs.columns
