@@ -33,10 +33,13 @@ _TEMPLATE_NAMES = frozenset(
 class _Element:
     """An open element: its place in the style tree, and what stands in it."""
 
-    __slots__ = ("tag", "path", "prior", "text", "shape")
+    __slots__ = ("tag", "path", "prior", "text", "shape", "article", "holds_article")
 
-    def __init__(self, tag: str, path: str, prior: float):
+    def __init__(self, tag: str, path: str, prior: float, around: _Element | None = None):
         self.tag, self.path, self.prior, self.text, self.shape = tag, path, prior, [], []
+        self.holds_article = tag in ("article", "main") and prior > 0
+        #: The outermost article around the element, or else the page.
+        self.article = around if around and (around.tag or not self.holds_article) else self
 
 
 def _prior(tag: str, names: list[str], above: float) -> float:
@@ -98,8 +101,12 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
         above = stack[-1]
         path = f"{above.path}/{'.'.join([name, *classes])}"
         above.shape.append(name)
-        stack.append(_Element(name, path, _prior(name, [w for c in classes for w in re.split(r"[^a-z]+", c)], above.prior)))
+        stack.append(_Element(name, path, _prior(name, [w for c in classes for w in re.split(r"[^a-z]+", c)], above.prior),
+                              above.article))
         done.append(stack[-1])
+        if stack[-1].holds_article:
+            for element in stack:
+                element.holds_article = True
     flush()
     return blocks, done
 
@@ -110,26 +117,32 @@ def _key(path: str) -> int:
 
 
 def style_nodes(pages: DataFrame) -> DataFrame:
-    """The nodes of each page in its site's style tree: what they show, and in what arrangement."""
-    names = ["host", "node", "prior", "content", "shape"]
+    """The nodes of each page in its site's style tree: what they show, and in what arrangement.
+
+    ``around`` tells the text of the article that a node is part of, or of the whole page.
+    """
+    names = ["host", "node", "around", "prior", "content", "shape"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 512):
             rows = []
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
-                merged: dict[str, tuple[float, list, list]] = {}
+                merged: dict[str, tuple[float, list, list, dict]] = {}
                 for e in parse(page)[1][1:]:
-                    same = merged.setdefault(e.path, (e.prior, [], []))
+                    same = merged.setdefault(e.path, (e.prior, [], [], {}))
                     same[1].extend(e.text)
                     same[2].extend(e.shape)
-                rows += [(host, _key(path), prior, _key("\n".join(text)), _key(" ".join(shape)))
-                         for path, (prior, text, shape) in merged.items() if text]
-            columns = zip(*rows) if rows else [[]] * 5
-            types = [pa.string(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
+                    same[3][e.article] = None
+                shown = {a: _key("\n".join(a.text)) for a in {a: None for m in merged.values() for a in m[3]}}
+                rows += [(host, _key(path), _key(" ".join(str(shown[a]) for a in articles)), prior,
+                          _key("\n".join(text)), _key(" ".join(shape)))
+                         for path, (prior, text, shape, articles) in merged.items() if text]
+            columns = zip(*rows) if rows else [[]] * 6
+            types = [pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return pages.select("host", "html").mapInArrow(
-        run, "host string, node long, prior double, content long, shape long")
+        run, "host string, node long, around long, prior double, content long, shape long")
 
 
 def template_nodes(pages: DataFrame, least: float = 0.5) -> DataFrame:
@@ -138,10 +151,12 @@ def template_nodes(pages: DataFrame, least: float = 0.5) -> DataFrame:
     Pages of a host that differ in a node's text or in the arrangement of its children make
     it important; its entropy over the host's pages, as a share of the greatest possible,
     measures this. The markup's own word (see ``_prior``) counts for 0.6, the entropy of
-    the text for 0.3 and that of the arrangement for 0.1. Of a host with one page, nothing
-    is known but the markup.
+    the text for 0.3 and that of the arrangement for 0.1. Copies say nothing of what a site
+    repeats: pages with equal text count once, and so do equal articles for the branches in
+    them. Of a host with one distinct page, nothing is known but the markup.
     """
-    one = style_nodes(pages).select("host", "node", "prior", F.explode(F.array(
+    distinct = style_nodes(pages).dropDuplicates(["host", "node", "around"])
+    one = distinct.select("host", "node", "prior", F.explode(F.array(
         F.struct(F.lit(0.3).alias("weight"), F.col("content").alias("value")),
         F.struct(F.lit(0.1).alias("weight"), F.col("shape").alias("value")))).alias("f"))
     counted = one.groupBy("host", "node", "f").agg(F.count("*").alias("n"), F.min("prior").alias("prior"))
@@ -158,7 +173,8 @@ def main_text(pages: DataFrame, most_shared: int = 500_000) -> DataFrame:
     """Main text of ``pages`` (page_id, url, html), without the branches that are site template.
 
     Pages of one host (from ``url``; null counts as a host of its own) share a style tree.
-    Branches of low importance go with all that is in them. The text of the others is
+    Branches of low importance go with all that is in them, unless they hold an article or
+    main element. The text of the others is
     decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds in page order. If the template table has at most ``most_shared`` rows, every task
     gets it whole; otherwise pages are joined to it by host.
@@ -178,14 +194,15 @@ def main_text(pages: DataFrame, most_shared: int = 500_000) -> DataFrame:
         for batch in pieces(batches, 256):
             texts = []
             for page, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                gone, known = set(nodes or ()), {"": False}
+                blocks, elements = parse(page)
+                gone, known = set(nodes or ()), {e.path: False for e in elements if e.holds_article} | {"": False}
 
                 def template_branch(path: str) -> bool:
                     if path not in known:
                         known[path] = _key(path) in gone or template_branch(path.rpartition("/")[0])
                     return known[path]
 
-                texts.append("\n".join(text for path, text in parse(page)[0] if not template_branch(path)))
+                texts.append("\n".join(text for path, text in blocks if not template_branch(path)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -30,6 +30,18 @@ def test_template_branches_go(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # pages made up for the test
+    page = "<body><nav>Home</nav>{1}<h1>Title {0}</h1><p>Text {0}</p>{2}<footer>Seen {3}</footer></body>"
+    plain, article = ("<div>", "</div>"), ("<div><article>", "</article></div>")
+    rows = [(i, "https://copies.example/", page.format(1, *plain, 0)) for i in range(2)]
+    rows += [(i, "https://mostly.example/", page.format(max(i, 19), *plain, 0)) for i in range(10, 22)]
+    rows += [(i, "https://visits.example/", page.format(3, *article, i)) for i in range(30, 40)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    number = lambda i: 1 if i < 10 else max(i, 19) if i < 30 else 3
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {number(i)}\nText {number(i)}" for i, _, _ in rows}
+
+
 def test_top_inner_products_are_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, r.normal(size=12).tolist()) for i in range(300)] + [(i, rows_) for i, rows_ in (
