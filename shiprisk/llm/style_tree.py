@@ -23,7 +23,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open one of the same kind.
 _SIBLINGS = frozenset("p li dt dd tr td th option".split())
-_TEMPLATE_TAGS = frozenset("nav footer aside form dialog menu".split())
+#: Elements made for what is not the page's text.
+_TEMPLATE_TAGS = frozenset("nav footer aside dialog menu".split())
 _TEMPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
@@ -33,20 +34,34 @@ _TEMPLATE_NAMES = frozenset(
 class _Element:
     """An open element: its place in the style tree, and what stands in it."""
 
-    __slots__ = ("tag", "path", "prior", "text", "shape", "article", "holds_article")
+    __slots__ = ("tag", "path", "prior", "doubt", "text", "shape", "article", "holds_article")
 
-    def __init__(self, tag: str, path: str, prior: float, around: _Element | None = None):
-        self.tag, self.path, self.prior, self.text, self.shape = tag, path, prior, [], []
+    def __init__(self, tag: str, path: str, prior: float, doubt: float = 0.0, around: _Element | None = None):
+        self.tag, self.path, self.prior, self.doubt, self.text, self.shape = tag, path, prior, doubt, [], []
         self.holds_article = tag in ("article", "main") and prior > 0
         #: The outermost article around the element, or else the page.
         self.article = around if around and (around.tag or not self.holds_article) else self
 
 
-def _prior(tag: str, names: list[str], above: float) -> float:
-    """What the markup says of a branch: 0 template, 1 article, else between."""
-    if above == 0 or tag in _TEMPLATE_TAGS or not _TEMPLATE_NAMES.isdisjoint(names) or tag == "header" and above < 1:
-        return 0.0
-    return 1.0 if above == 1 or tag in ("article", "main") else 0.75
+def _prior(tag: str, above: float) -> float:
+    """What the elements around a branch say of it: more in an article, less than nothing in template elements."""
+    if above < 0 or tag in _TEMPLATE_TAGS:
+        return -1.0
+    return 0.44 if above == 0.44 or tag in ("article", "main") else 0.4
+
+
+def _doubt(tag: str, classes: list[str]) -> float:
+    """What an element's names take from its importance.
+
+    A name of template words alone (``sidebar``) says more than one that also has other
+    words (``has-sidebar``), which often tells a state of the page.
+    """
+    doubt = 0.48 if tag == "header" else 0.3 if tag == "form" else 0.0
+    for name in classes:
+        words = set(re.findall("[a-z]+", name))
+        if not _TEMPLATE_NAMES.isdisjoint(words):
+            doubt = max(doubt, 0.48 if words <= _TEMPLATE_NAMES else 0.3)
+    return doubt
 
 
 def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
@@ -56,7 +71,7 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
     taken as browsers take them: a paragraph ends where the next block begins.
     """
     page = page or ""
-    root = _Element("", "", 0.75)
+    root = _Element("", "", 0.4)
     stack, done, blocks, held, at = [root], [root], [], [], 0
 
     def flush() -> None:
@@ -101,12 +116,14 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
         above = stack[-1]
         path = f"{above.path}/{'.'.join([name, *classes])}"
         above.shape.append(name)
-        stack.append(_Element(name, path, _prior(name, [w for c in classes for w in re.split(r"[^a-z]+", c)], above.prior),
-                              above.article))
+        stack.append(_Element(name, path, _prior(name, above.prior), _doubt(name, classes), above.article))
         done.append(stack[-1])
         if stack[-1].holds_article:
             for element in stack:
                 element.holds_article = True
+        if name == "h1":  # a branch with the headline is judged by what it shows, not by its names
+            for element in stack:
+                element.doubt = 0.0
     flush()
     return blocks, done
 
@@ -129,7 +146,7 @@ def style_nodes(pages: DataFrame) -> DataFrame:
             for host, page in zip(*(c.to_pylist() for c in batch.columns)):
                 merged: dict[str, tuple[float, list, list, dict]] = {}
                 for e in parse(page)[1][1:]:
-                    same = merged.setdefault(e.path, (e.prior, [], [], {}))
+                    same = merged.setdefault(e.path, (e.prior - e.doubt, [], [], {}))
                     same[1].extend(e.text)
                     same[2].extend(e.shape)
                     same[3][e.article] = None
@@ -146,27 +163,43 @@ def style_nodes(pages: DataFrame) -> DataFrame:
 
 
 def template_nodes(pages: DataFrame, least: float = 0.5) -> DataFrame:
-    """(host, node) of the branches whose importance is below ``least``.
+    """(host, node, named) of the branches whose importance is below ``least``.
 
     Pages of a host that differ in a node's text or in the arrangement of its children make
     it important; its entropy over the host's pages, as a share of the greatest possible,
-    measures this. The markup's own word (see ``_prior``) counts for 0.6, the entropy of
-    the text for 0.3 and that of the arrangement for 0.1. Copies say nothing of what a site
-    repeats: pages with equal text count once, and so do equal articles for the branches in
-    them. Of a host with one distinct page, nothing is known but the markup.
+    measures this. The entropy of the text counts for 0.45 and that of the arrangement for
+    0.15, and the markup (see ``_prior`` and ``_doubt``) adds at most 0.44. So a branch that is the
+    same everywhere goes even from articles, and one that always differs stays whatever its
+    class. ``named`` branches would go by their markup even if their text always differed.
+
+    Copies say nothing of what a site repeats: pages with equal text count once, and so do
+    equal articles for the branches in them. A branch seen once counts as one whose text differs.
     """
     distinct = style_nodes(pages).dropDuplicates(["host", "node", "around"])
     one = distinct.select("host", "node", "prior", F.explode(F.array(
-        F.struct(F.lit(0.3).alias("weight"), F.col("content").alias("value")),
-        F.struct(F.lit(0.1).alias("weight"), F.col("shape").alias("value")))).alias("f"))
-    counted = one.groupBy("host", "node", "f").agg(F.count("*").alias("n"), F.min("prior").alias("prior"))
+        F.struct(F.lit(0.45).alias("weight"), F.col("content").alias("value")),
+        F.struct(F.lit(0.15).alias("weight"), F.col("shape").alias("value")))).alias("f"))
+    counted = one.groupBy("host", "node", "f").agg(F.count("*").alias("n"), F.sum("prior").alias("prior"))
     parts = counted.groupBy("host", "node", "f.weight").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.min("prior").alias("prior"))
-    share = F.when(F.col("pages") == 1, 1.0).otherwise(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("prior").alias("prior"))
+    share = F.when(F.col("pages") == 1, (F.col("weight") == 0.45).cast("double")).otherwise(
         (F.log("pages") - F.col("s") / F.col("pages")) / F.log(F.greatest("pages", F.lit(2))))
     return (parts.groupBy("host", "node").agg(
-        (0.6 * F.min("prior") + F.sum(F.col("weight") * share)).alias("importance"))
-        .where(F.col("importance") < least).select("host", "node"))
+        F.min(F.col("prior") / F.col("pages")).alias("prior"), F.sum(F.col("weight") * share).alias("differs"))
+        .where(F.col("prior") + F.col("differs") < least)
+        .select("host", "node", (F.col("prior") + 0.45 < least).alias("named")))
+
+
+def _left(blocks: list[tuple[str, str]], kept: set[str], template: list[int] | None) -> str:
+    """The text of the blocks that lie in no template branch; branches in ``kept`` are none."""
+    gone, known = set(template or ()), dict.fromkeys(kept | {""}, False)
+
+    def template_branch(path: str) -> bool:
+        if path not in known:
+            known[path] = _key(path) in gone or template_branch(path.rpartition("/")[0])
+        return known[path]
+
+    return "\n".join(text for path, text in blocks if not template_branch(path))
 
 
 def main_text(pages: DataFrame, most_shared: int = 500_000) -> DataFrame:
@@ -174,7 +207,8 @@ def main_text(pages: DataFrame, most_shared: int = 500_000) -> DataFrame:
 
     Pages of one host (from ``url``; null counts as a host of its own) share a style tree.
     Branches of low importance go with all that is in them, unless they hold an article or
-    main element. The text of the others is
+    main element. Where nothing would be left, only branches that their markup calls template
+    go. The text of the others is
     decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds in page order. If the template table has at most ``most_shared`` rows, every task
     gets it whole; otherwise pages are joined to it by host.
@@ -185,24 +219,18 @@ def main_text(pages: DataFrame, most_shared: int = 500_000) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     template = saved(template_nodes(pages), "template-nodes")
-    sites = template.groupBy("host").agg(F.collect_list("node").alias("template"))
+    sites = template.groupBy("host").agg(F.collect_list("node").alias("template"), F.collect_list(F.when(F.col("named"), F.col("node"))).alias("named"))
     if template.count() <= most_shared:
         sites = F.broadcast(sites)
-    joined = pages.join(sites, "host", "left").select("page_id", "url", "html", "template")
+    joined = pages.join(sites, "host", "left").select("page_id", "url", "html", "template", "named")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 256):
             texts = []
-            for page, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for page, template, named in zip(*(c.to_pylist() for c in batch.columns[2:])):
                 blocks, elements = parse(page)
-                gone, known = set(nodes or ()), {e.path: False for e in elements if e.holds_article} | {"": False}
-
-                def template_branch(path: str) -> bool:
-                    if path not in known:
-                        known[path] = _key(path) in gone or template_branch(path.rpartition("/")[0])
-                    return known[path]
-
-                texts.append("\n".join(text for path, text in blocks if not template_branch(path)))
+                kept = {e.path for e in elements if e.holds_article}
+                texts.append(_left(blocks, kept, template) or _left(blocks, kept, named))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -42,6 +42,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {number(i)}\nText {number(i)}" for i, _, _ in rows}
 
 
+def test_what_pages_show_outvotes_their_class_names(spark):
+    # pages made up for the test
+    page = ('<body class="has-sidebar"><form><article><div class="article-header"><h2>Title {0}</h2></div><p>Text {0}</p>'
+            '<div class="box">Join us</div></article></form><div class="sidebar">Seen {0}</div></body>')
+    plain = '<body class="has-sidebar"><div class="menu-open"><h2>Title {0}</h2><p>Text {0}</p></div><div>Join us</div></body>'
+    clock = "<body><nav>Home</nav><div><p>Same text</p></div><footer>Seen {0}</footer></body>"
+    rows = [(100 * k + i, f"https://{k}.example/", p.format(i)) for k, p in enumerate((page, plain, clock)) for i in range(20)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"Title {i % 100}\nText {i % 100}" if i < 200 else "Same text" for i, _, _ in rows}
+
+
 def test_top_inner_products_are_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, r.normal(size=12).tolist()) for i in range(300)] + [(i, rows_) for i, rows_ in (
