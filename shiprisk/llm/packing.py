@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiprisk.llm.common import pieces
 from shiprisk.llm.tokens import tokenizer_for
+from shiprisk.llm.topics import gather_related
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "token_ids binary")
@@ -124,11 +125,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                    shard_tokens: int = 4_000_000, ranks: str | None = None) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
-    Every task indexes its documents in shards of about ``shard_tokens`` tokens. In a
+    Documents with the same telling words are first brought together from the whole table.
+    Every task then indexes its documents in shards of about ``shard_tokens`` tokens. In a
     shard, a seed document's best BM25 neighbours fill its window, and a document that
     does not fit goes on in the next window. Only the last tokens of a shard fill
-    windows that are shorter, each a power of two long, so nothing is padded. Input
-    sorted or partitioned by topic or site gives closer neighbours.
+    windows that are shorter, each a power of two long, so nothing is padded.
 
     Returns one row per piece with its token ids as little-endian unsigned 32-bit
     numbers. ``tokenizer`` is a tokenizer file that every executor can read, and so is
@@ -162,4 +163,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         if shard:
             yield packed()[0]
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, PIECES)
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return gather_related(docs, shard_tokens).mapInArrow(run, PIECES)
