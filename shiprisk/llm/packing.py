@@ -22,13 +22,9 @@ _ARROW = pa.schema([(name, pa.int64()) for name in
 
 
 class ShardIndex:
-    """BM25 inverted index over the documents of one shard.
+    """BM25 inverted index over the documents of one shard. A query is all words of a document."""
 
-    A query is the ``query_terms`` rarest words that a document shares with others.
-    """
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, query_terms: int = 24,
-                 k1: float = 1.2, b: float = 0.75):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, k1: float = 1.2, b: float = 0.75):
         n = len(counts)
         doc = np.repeat(np.arange(n), counts)
         key, tf = np.unique(words * n + doc, return_counts=True)
@@ -38,30 +34,41 @@ class ShardIndex:
         first = np.flatnonzero(new)
         df = np.diff(np.append(first, len(term)))
         row = np.cumsum(new) - 1
-        keep = (df[row] > 1) & (df[row] <= max(2, n // 2))
+        keep = df[row] > 1
         idf = np.log1p((n - df + 0.5) / (df + 0.5))[row[keep]]
-        self._doc, tf = doc[keep], tf[keep]
+        self._doc, tf, row = doc[keep], tf[keep], row[keep]
         size = counts[self._doc] / max(counts.mean() if n else 1, 1e-9)
         self._weight = idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * size))
-        row = row[keep]
-        start = np.searchsorted(row, row)  # first posting of each posting's word
-        end = np.searchsorted(row, row, side="right")
-        by_doc = np.lexsort((-idf, self._doc))
-        rank = np.arange(len(by_doc)) - np.searchsorted(self._doc[by_doc], self._doc[by_doc])
-        by_doc = by_doc[rank < query_terms]
-        self._from, self._to = start[by_doc], end[by_doc]
+        by_doc = np.argsort(self._doc, kind="stable")
+        self._terms = row[by_doc]
         self._at = np.searchsorted(self._doc[by_doc], np.arange(n + 1))
-
-    def neighbours(self, d: int, most: int = 64) -> list[int]:
-        """The documents that match ``d`` best, best first."""
-        spans = [slice(a, b) for a, b in zip(self._from[self._at[d]:self._at[d + 1]],
-                                             self._to[self._at[d]:self._at[d + 1]])]
-        if not spans:
-            return []
-        docs = np.concatenate([self._doc[s] for s in spans])
-        found, at = np.unique(docs, return_inverse=True)
-        score = np.bincount(at, np.concatenate([self._weight[s] for s in spans]))
-        return found[np.argsort(-score, kind="stable")[:most]].tolist()
+        self._start = np.searchsorted(row, np.arange(len(df) + 1))  # first posting of each word
+        self._n, self._held = n, n
+
+    def _forget(self, used: np.ndarray) -> None:
+        """Drop the postings of used documents."""
+        keep = ~used[self._doc]
+        self._start = np.concatenate([[0], np.cumsum(keep)])[self._start]
+        self._doc, self._weight = self._doc[keep], self._weight[keep]
+
+    def neighbours(self, d: int, used: np.ndarray, first: int = 64) -> Iterator[int]:
+        """All documents that share a word with ``d`` and are not used, best match first."""
+        left = self._n - int(used.sum())
+        if left < 0.8 * self._held:
+            self._forget(used)
+            self._held = left
+        terms = self._terms[self._at[d]:self._at[d + 1]]
+        start, n = self._start[terms], self._start[terms + 1] - self._start[terms]
+        at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        score = np.bincount(self._doc[at], self._weight[at], self._n)
+        score[used] = 0
+        found = np.flatnonzero(score)
+        if len(found) > first:  # the whole ranking is seldom needed
+            least = np.partition(score[found], -first)[-first]
+            best = found[score[found] >= least]
+            yield from best[np.argsort(-score[best], kind="stable")].tolist()
+            found = found[score[found] < least]
+        yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def fill_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -83,7 +90,7 @@ def fill_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarra
         order.append(d)
         filled += int(lengths[d])
         if new_seed or filled >= window:
-            near = iter(index.neighbours(d))
+            near = index.neighbours(d, used.copy())
         filled %= window
     return np.array(order, np.int64)
 
