@@ -1,4 +1,4 @@
-"""Find benchmark passages in documents with spaced seeds that tolerate changed words."""
+"""Find benchmark passages in documents, also with changed words, by the short runs of words that stay equal."""
 
 from __future__ import annotations
 
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from shiprisk.llm.common import pieces
 
-#: Word positions a seed compares (1) and ignores (0). Each mask compares seven words.
-MASKS = ("1111111", "1101100111", "1110010100011", "10110011011")
+#: Word positions a seed compares. If a fifth of a passage's words are changed, three equal words in a row
+#: are left wherever the changes are, and four in passages of 16 words or more.
+MASKS = ("111", "1111")
+#: Items with fewer words are not searched for.
+_LEAST_WORDS = 7
 _WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +55,8 @@ class SeedIndex:
                           np.int64) for _, t in rows]
         seeds = []
         for mask in MASKS:
-            found = [seed_hashes(x, mask) for x in items]
+            own = [len(x) >= _LEAST_WORDS and (len(x) < 16) == (mask == MASKS[0]) for x in items]
+            found = [seed_hashes(x if wanted else x[:0], mask) for x, wanted in zip(items, own)]
             owner = np.repeat(np.arange(len(items)), [len(s) for s, _ in found])
             start, key = (np.concatenate([f[i] for f in found + [seed_hashes(np.zeros(0, np.int64), mask)]]) for i in (0, 1))
             order = np.argsort(key, kind="stable")
@@ -86,19 +90,23 @@ class SeedIndex:
             words = self.items[item]
             low, high = max(0, -shift), min(len(words), len(ids) - shift)
             equal = words[low:high] == ids[low + shift:high + shift]
-            a, b = densest(equal)
+            if equal.sum() < min(min_words, min_share * len(words)):
+                continue
+            a, b = widest(equal, min_share)
             same = int(equal[a:b].sum())
             if same >= min(min_words, min_share * len(words)) and same >= min_share * (b - a):
                 best[item] = max(best.get(item, (0, 0, 0)), (same, low + shift + a, b - a))
         return best
 
 
-def densest(equal: np.ndarray) -> tuple[int, int]:
-    """The span with the greatest sum of 1 for an equal word and -2 for a changed one."""
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
-    gain = total[1:] - np.minimum.accumulate(total)[:-1]
-    end = int(np.argmax(gain)) + 1
-    return int(np.argmin(total[:end])), end
+def widest(equal: np.ndarray, min_share: float) -> tuple[int, int]:
+    """The span with the most equal words of which at least ``min_share`` are equal, from an equal word to another."""
+    total = np.concatenate([[0], np.cumsum(np.where(equal, 1 - min_share, -min_share))]).round(9)
+    first = np.searchsorted(-np.minimum.accumulate(total), -total)  # the earliest start for each end
+    count = np.concatenate([[0], np.cumsum(equal)])
+    end = int(np.argmax(count - count[first]))
+    inside = np.flatnonzero(equal[first[end]:end])
+    return (int(first[end] + inside[0]), int(first[end] + inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_share: float = 0.8,
@@ -107,8 +115,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
     A passage counts if ``min_words`` words, or ``min_share`` of a shorter item, are equal at
     the same distance, and at least ``min_share`` of the words between them. Words are
-    compared in lower case without punctuation. Seeds compare seven words each, so items
-    with fewer words are not searched for.
+    compared in lower case without punctuation. Items of fewer than seven words
+    are not searched for. With the default limits, no such passage is missed.
 
     The benchmark is taken in blocks of about ``block_chars`` characters. Each block's
     seeds are sent to all executors and one pass over ``docs`` looks them up, so memory
