@@ -19,9 +19,10 @@ from shiprisk.llm.packing import pack_documents
 from shiprisk.llm.secret_scan import FORMS, find_secrets
 from shiprisk.llm.simhash import near_duplicate_groups
 from shiprisk.llm.style_tree import main_text
-from shiprisk.llm.token_shards import training_order
+from shiprisk.llm.token_shards import read_shards, training_order, write_shards
 from shiprisk.llm.topk import top_inner_products
 from shiprisk.llm.toxicity import learn_toxicity, score_toxicity
+from shiprisk.session import work_dir
 from shiprisk.sources.tables import read_table
 
 
@@ -73,8 +74,10 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, ready to store."""
-    return training_order(read_table(spark, data_dir, "documents"), **byte_tokenizer())
+    """Store all documents as shards of token sequences in training order, and read these back."""
+    path = work_dir(spark, "token-shards")
+    write_shards(training_order(read_table(spark, data_dir, "documents"), **byte_tokenizer()), path)
+    return read_shards(spark, path)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

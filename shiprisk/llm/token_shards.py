@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprisk.llm.common import pieces, saved
@@ -108,3 +109,19 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     each. Spark's writer commits whole files, so a lost executor leaves no partial shard.
     """
     ordered.select(F.col("token_ids").cast("string").alias("value")).write.text(path)
+
+
+def read_shards(spark: SparkSession, path: str, length: int = 2048, shard_sequences: int = 8_192) -> DataFrame:
+    """The sequences (slot, shard, token_ids) in the files of :func:`write_shards`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            shard = int(re.search(r"part-(\d+)", batch.column(0)[0].as_py())[1])
+            stored = np.frombuffer(batch.column(1)[0].as_buffer(), np.dtype([("ids", "<u2", length), ("end", "u1")]))
+            for start in range(0, len(stored), 512):
+                ids = [row.tobytes() for row in stored["ids"][start:start + 512]]
+                slot = shard * shard_sequences + start + np.arange(len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int64()), pa.array([shard] * len(ids), pa.int32()),
+                                                  pa.array(ids, pa.binary())], ["slot", "shard", "token_ids"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return files.select("path", "content").mapInArrow(run, "slot long, shard int, token_ids binary")
