@@ -19,6 +19,7 @@ from shiprisk.llm.packing import pack_documents
 from shiprisk.llm.secret_scan import FORMS, find_secrets
 from shiprisk.llm.simhash import near_duplicate_groups
 from shiprisk.llm.style_tree import main_text
+from shiprisk.llm.token_alignment import align_tokens, count_links
 from shiprisk.llm.token_shards import read_shards, training_order, write_shards
 from shiprisk.llm.topk import top_inner_products
 from shiprisk.llm.toxicity import learn_toxicity, score_toxicity
@@ -101,3 +102,12 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
                          os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return scores.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their pairs are."""
+    files = byte_tokenizer() | {"model": os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")}
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), **files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
