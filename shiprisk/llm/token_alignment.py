@@ -10,96 +10,108 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from shiprisk.llm.common import pieces, saved
-from shiprisk.llm.tokens import tokenizer_for
+from shiprisk.llm.tokens import WordTokenizer
 
 #: Distinct id pairs that may be sent to every task: about 40 MB.
 BROADCAST_PAIRS = 1_000_000
 
 
-def align_window(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[str, int, list[int]]:
-    """Groups of a window as text, their number, and all pairs of overlapping tokens (a << 32 | b).
+class PieceTokenizer(WordTokenizer):
+    """Encodes as a sentence-piece model does, word by word: no piece goes on beyond a space."""
 
-    A group ends where a token of both ends. ``a_ends`` and ``b_ends`` are byte offsets.
-    """
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        end_a, end_b = a_ends[i], b_ends[j]
-        i += end_a <= end_b
-        j += end_b <= end_a
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            first_i, first_j = i, j
-    return ";".join(groups), len(groups), links
+    def __init__(self, model: SentencePieceProcessor, cache_words: int):
+        self._model, self._cache_words = model, cache_words
+        self.clear()
+
+    def _learn(self, numbers) -> None:
+        words = [numbers.before + word for word in numbers.new]
+        edged = [bool(numbers.before) and (not word or word[0].isspace() or word[-1].isspace()) for word in numbers.new]
+        self._add(self._model.encode([word.removeprefix(" ") for word in words], num_threads=1), np.array(edged, bool))
+        numbers.new = []
+        self._spaced.free = self._exact.free = self._words
 
 
 class Aligner:
     """Aligns texts, and remembers the windows it has seen."""
 
-    def __init__(self, tokenizer: str, ranks: str, model: str, memory: int = 500_000):
-        from sentencepiece import SentencePieceProcessor
-
-        self._words = tokenizer_for(tokenizer, ranks)
-        self._pieces = SentencePieceProcessor(model_file=model)
+    def __init__(self, tokenizer: str, ranks: str, model: str, cache_words: int = 300_000):
+        pieces_of = SentencePieceProcessor(model_file=model)
+        self._tokenizers = WordTokenizer(tokenizer, ranks, cache_words), PieceTokenizer(pieces_of, cache_words)
         with open(ranks, "rb") as lines:
             a = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-        self._a = [a.get(i, b"") for i in range(max(a) + 1)]
-        self._b = [bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
-                   for i, piece in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))]
-        self._lengths = [np.fromiter(map(len, x), np.int64, len(x)) for x in (self._a, self._b)]
-        self._spaced = [np.fromiter((t[:1] == b" " for t in x), bool, len(x)) for x in (self._a, self._b)]
-        self._memory = memory
-        self._windows: dict[tuple[bytes, bytes], tuple[str, int, list[int]]] = {}
-
-    def _tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of both tokenizers for each text, or None where their bytes aren't a space and the text."""
-        self._words.make_room()
-        ids, counts, *_ = self._words.encode([" " + text for text in texts])
-        cut = np.split(ids.astype(np.int64), np.cumsum(counts)[:-1])
+        a = [a.get(i, b"") for i in range(max(a) + 1)]
+        self._b = [bytes([int(piece[3:5], 16)]) if pieces_of.is_byte(i) else piece.replace("▁", " ").encode()
+                   for i, piece in enumerate(map(pieces_of.id_to_piece, range(pieces_of.get_piece_size())))]
+        self._lengths = [np.fromiter(map(len, x), np.int64, len(x)) for x in (a, self._b)]
+        self._spaced = [np.fromiter((t[:1] == b" " for t in x), bool, len(x)) for x in (a, self._b)]
+        self._cache_windows = cache_words
+        self._windows: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+
+    def _tokens(self, texts: list[str]) -> list[list[np.ndarray]]:
+        """Ids of both tokenizers for each text after a space; none where they don't spell that."""
         out = []
-        for text, a, b in zip(texts, cut, self._pieces.encode(texts, num_threads=1)):
+        for tokenizer in self._tokenizers:
+            tokenizer.make_room()
+            ids, counts, *_ = tokenizer.encode([". " + text for text in texts])  # the mark is one token, left out
+            out.append([x[1:] for x in np.split(ids, np.cumsum(counts)[:-1])])
+        for i, text in enumerate(texts):
             whole = (" " + text).encode()
-            same = text and whole == b"".join(map(self._b.__getitem__, b)) and whole == b"".join(map(self._a.__getitem__, a))
-            out.append((a, np.array(b, np.int64)) if same else None)
+            if not text or self._lengths[0][out[0][i]].sum() != len(whole) or b"".join(
+                    map(self._b.__getitem__, out[1][i].tolist())) != whole:
+                out[0][i] = out[1][i] = out[0][i][:0]
         return out
 
+    def align_windows(self, windows: list[tuple[bytes, bytes]]) -> Iterator[tuple[str, int, bytes]]:
+        """For windows given by their ids: groups as text, their number, and all overlapping pairs.
+
+        A group ends where a token of both ends. Between two neighbouring ends, of either
+        tokenizer, lies just one pair of overlapping tokens.
+        """
+        ids = [np.frombuffer(b"".join(side), np.uint32) for side in zip(*windows)]
+        ends = [np.cumsum(lengths[x]) for lengths, x in zip(self._lengths, ids)]
+        either, both = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
+        a, b = (x[np.searchsorted(end, either)].astype(np.int64) for x, end in zip(ids, ends))
+        links = a << 32 | b
+        last = ends[0][np.cumsum([len(a) // 4 for a, _ in windows]) - 1]  # where each window ends
+        link_edges = np.searchsorted(either, last, side="right").tolist()
+        group_edges = np.searchsorted(both, last, side="right").tolist()
+        cuts = [[0, *(np.searchsorted(end, both) + 1).tolist()] for end in ends]
+        names = [list(map(str, x.tolist())) for x in ids]
+        groups = [",".join(names[0][i:j]) + "|" + ",".join(names[1][k:l])
+                  for i, j, k, l in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        for i, j, k, l in zip([0, *group_edges], group_edges, [0, *link_edges], link_edges):
+            yield ";".join(groups[i:j]), j - i, links[k:l].tobytes()
+
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
         """For each text: tokens of both, groups, groups as text, distinct links and how often each occurs."""
-        none = np.zeros(0, np.int64)
-        for found in self._tokens(texts):
-            if found is None:
-                yield 0, 0, 0, "", none, none
-                continue
-            a, b = found
-            ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, found)]
-            # anchors: both have a token that starts here with a space
-            starts = [np.concatenate([[0], x[:-1]])[spaced[ids]] for x, spaced, ids in zip(ends, self._spaced, found)]
-            anchors = np.intersect1d(*starts, assume_unique=True)
-            edges = [np.concatenate([np.searchsorted(x, anchors, side="right"), [len(x)]]).tolist() for x in ends]
-            raw = [ids.tobytes() for ids in found]
-            windows = []
-            for i, k, j, l in zip(edges[0], edges[0][1:], edges[1], edges[1][1:]):
-                key = raw[0][8 * i:8 * k], raw[1][8 * j:8 * l]
-                window = self._windows.get(key)
-                if window is None:
-                    before = ends[0][i - 1] if i else 0
-                    window = align_window(a[i:k].tolist(), b[j:l].tolist(), (ends[0][i:k] - before).tolist(),
-                                          (ends[1][j:l] - before).tolist())
-                    if len(self._windows) >= self._memory:
-                        self._windows.clear()
-                    self._windows[key] = window
-                windows.append(window)
-            groups, sizes, links = zip(*windows)
-            links = np.fromiter(chain.from_iterable(links), np.int64)
-            yield len(a), len(b), sum(sizes), ";".join(groups), *np.unique(links, return_counts=True)
+        found = self._tokens(texts)
+        sizes = [np.fromiter(map(len, x), np.int64, len(x)) for x in found]
+        ids = [np.concatenate(x) for x in found]
+        starts = [np.concatenate([[0], np.cumsum(lengths[x])]) for lengths, x in zip(self._lengths, ids)]
+        # anchors: both have a token that starts here with a space, as every text does
+        anchors = np.intersect1d(*(x[:-1][spaced[y]] for x, spaced, y in zip(starts, self._spaced, ids)), assume_unique=True)
+        edges = [np.searchsorted(x, np.append(anchors, x[-1])) for x in starts]
+        raw = [x.astype(np.uint32).tobytes() for x in ids]
+        (a, b), (a_edges, b_edges) = raw, ((4 * x).tolist() for x in edges)
+        keys = [(a[i:j], b[k:l]) for i, j, k, l in zip(a_edges, a_edges[1:], b_edges, b_edges[1:])]
+        if len(self._windows) > self._cache_windows:
+            self._windows.clear()
+        new = list({key for key in keys if key not in self._windows})
+        if new:
+            self._windows.update(zip(new, self.align_windows(new)))
+        windows = list(map(self._windows.__getitem__, keys))
+        bounds = np.searchsorted(edges[0], np.concatenate([[0], np.cumsum(sizes[0])])).tolist()
+        for n_a, n_b, i, j in zip(*(x.tolist() for x in sizes), bounds, bounds[1:]):
+            groups, counts, links = zip(*windows[i:j]) if n_a else ((), (), ())
+            yield n_a, n_b, sum(counts), ";".join(groups), *np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
 
 
 @cache

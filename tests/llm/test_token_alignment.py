@@ -7,11 +7,11 @@ from collections import Counter
 
 import pytest
 
-from shiprisk.llm.token_alignment import align_tokens, align_window, count_links
+from shiprisk.llm.token_alignment import align_tokens, count_links
 
 TEXTS = {1: "Plain words, some unbelievablenesses and 1234567 numbers.", 2: "naïve 漢字 🙂 x\ty\n\n  spaces   ", 3: "", 4: None,
          5: "a ▁ sign of its own", 6: "<s> and <|endoftext|> stand for themselves", 7: " leading", 8: "Plain words, some",
-         9: "long " * 4000 + "w" * 3000}
+         9: "long " * 400 + "w" * 900, 10: "two\n\n lines .. and...  dots. St. e.g., \u3000wide"}
 
 
 @pytest.fixture(scope="module")
@@ -54,26 +54,21 @@ def test_alignment_equals_comparison_of_all_spans(spark, documents, files):
     links, expected = {}, {}
     for i, text in TEXTS.items():
         a, b = spans(text or "", files)
-        links[i] = [(x, y) for s, e, x in a for t, f, y in b if s < f and t < e] if i != 9 else None
+        links[i] = [(x, y) for s, e, x in a for t, f, y in b if s < f and t < e]
         cuts = sorted({e for _, e, _ in a} & {e for _, e, _ in b})
         part = lambda tokens, lo, hi: ",".join(str(x) for _, e, x in tokens if lo < e <= hi)
-        groups = [f"{part(a, lo, hi)}|{part(b, lo, hi)}" for lo, hi in zip([0, *cuts], cuts)] if i != 9 else None
+        groups = [f"{part(a, lo, hi)}|{part(b, lo, hi)}" for lo, hi in zip([0, *cuts], cuts)]
         expected[i] = len(a), len(b), groups
     rows = aligned.collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
         n_a, n_b, groups = expected[r.doc_id]
         assert (r.n_a, r.n_b) == (n_a, n_b)
-        if groups is not None:
-            assert (r.n_groups, r.groups) == (len(groups), ";".join(groups))
-            assert dict(zip(r.links, r.times)) == Counter(x << 32 | y for x, y in links[r.doc_id])
+        assert (r.n_groups, r.groups) == (len(groups), ";".join(groups))
+        assert dict(zip(r.links, r.times)) == Counter(x << 32 | y for x, y in links[r.doc_id])
     assert [r.n_a for r in sorted(rows, key=lambda r: r.doc_id) if r.doc_id in (3, 4, 5)] == [0, 0, 0]
 
 
-def test_window_with_tokens_across_each_other():
-    assert align_window([1, 2, 3], [7, 8], [2, 5, 6], [3, 6]) == ("1,2,3|7,8", 1, [1 << 32 | 7, 2 << 32 | 7, 2 << 32 | 8, 3 << 32 | 8])
-
-
 def test_counts_come_from_the_whole_table(spark):
     link = lambda a, b: a << 32 | b
     rows = [(1, [link(1, 1), link(1, 2)], [5, 1]), (2, [link(1, 1), link(2, 1)], [1, 2]), (2, [link(1, 2), link(3, 3)], [1, 1]), (3, [], [])]
