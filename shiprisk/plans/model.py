@@ -5,9 +5,8 @@ Every job starts from the labelled feature table, written once per job and
 read back so that model fitting iterates over stored columns rather than
 recomputing windows and joins.
 
-A tree costs about a second on one machine, as MLlib runs a job per tree
-level. Single fits take minutes; the full search (50 candidates, 3 folds, 200 to
-800 trees each) is work for a cluster.
+The random search fits 50 candidates on three folds each, with 200 to 800 trees:
+150 fits that Spark runs side by side, each in a task of its own.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiprisk.operators import boosting as BO
 from shiprisk.operators import features as FT
 from shiprisk.operators import metrics as MT
 from shiprisk.operators import model as MD
@@ -34,10 +33,6 @@ log = logging.getLogger(__name__)
 LABEL = "disrupted"
 
 
-#: Fits that run at once, as concurrent Spark jobs.
-PARALLEL_FITS = 4
-
-
 def models_root(spark: SparkSession, data_dir: str) -> str:
     """Shared folder for the disruption models of one data folder, below the checkpoint folder."""
     key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
@@ -151,24 +146,12 @@ def fit_disruption_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cross_validate(train: DataFrame, cols: list[str], candidates: list[dict]) -> list[tuple[int, float, list[float]]]:
-    """Mean and per-fold recall of class 1 for each candidate; fits run
-    ``PARALLEL_FITS`` at a time as concurrent Spark jobs."""
-    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
-
-    def run(task):
-        i, f = task
-        fit = train.where(F.col("fold") != f).drop("fold")
-        held = train.where(F.col("fold") == f).drop("fold")
-        model = MD.fit_classifier(fit, cols, candidates[i], LABEL)
-        return i, f, MD.recall_of(MD.predict(model, held, cols), LABEL)
-
-    tasks = [(i, f) for i in range(len(candidates)) for f in folds]
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        results = list(pool.map(run, tasks))
-    by = {}
-    for i, f, r in results:
-        by.setdefault(i, {})[f] = r
-    return [(i, sum(by[i].values()) / len(by[i]), [by[i][f] for f in folds]) for i in sorted(by)]
+    """Mean and per-fold recall of class 1 for each candidate."""
+    fits = [dict(c, held=fold) for c in candidates for fold in range(SA.FOLDS)]
+    models = BO.fit_models(train, cols, fits, LABEL, SA.SEED, held_col="fold")
+    found = BO.recalls(train, models, cols, fits, LABEL, "fold")
+    by = [[float(found[i * SA.FOLDS + fold]) for fold in range(SA.FOLDS)] for i in range(len(candidates))]
+    return [(i, sum(r) / len(r), r) for i, r in enumerate(by)]
 
 
 def _search(spark: SparkSession, data_dir: str):
@@ -227,14 +210,13 @@ def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train as ``train_disruption_model`` does, save the chosen model and list the bundle's parts."""
     path = train_model(spark, data_dir)["model_path"]
     model, enc, feats, _ = MD.load_bundle(spark, path)
-    return spark.createDataFrame([(path, json.dumps(feats), enc.count(), model.getNumTrees)],
+    return spark.createDataFrame([(path, json.dumps(feats), enc.count(), len(model.roots))],
                                  "model_path string, features string, encoded_values long, trees int")
 
 
 def score_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train as ``train_disruption_model`` does, reload the saved bundle and score the test split."""
-    r = train_model(spark, data_dir)
-    model, encoders, cols, _ = MD.load_bundle(spark, r["model_path"])
+    """Score the test split with the latest saved bundle (training one first if none exists)."""
+    model, encoders, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir))
     test = split_rows(spark, data_dir).where("split = 'test'")
     return MD.score_rows(model, encoders, cols, test).select(
         "shipment_id", "ingested_at", F.col(LABEL).alias("label"), "probability", "prediction")
@@ -273,24 +255,18 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     first if none exists): its share of the trees' split gain,
     so operations staff can see what drives the disruption scores."""
     model, _, cols, _ = MD.load_bundle(spark, _latest_or_new_bundle(spark, data_dir))
-    weights = model.featureImportances.toArray().tolist()
-    rows = [(i, c, float(weights[i]) if i < len(weights) else 0.0) for i, c in enumerate(cols)]
+    rows = [(i, *x) for i, x in enumerate(zip(cols, model.importances().tolist()))]
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
 def class_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset fit once per positive-class weight, measured on the test split."""
     _, _, train, test, cols = _prepared(spark, data_dir)
-
-    def run(w):
-        model = MD.fit_classifier(train, cols, dict(MD.PRESET, scale_pos_weight=w),
-                                  LABEL)
-        scored = MD.predict(model, test, cols)
-        m = _test_measures(scored)
-        return (int(w), m["recall"], m["precision"], m["f1"], m["roc_auc"], int(m["tp"] + m["fp"]))
-
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(SA.POSITIVE_WEIGHTS))) as pool:
-        rows = list(pool.map(run, SA.POSITIVE_WEIGHTS))
+    models = BO.fit_models(train, cols, [MD.weighted_preset(w) for w in SA.POSITIVE_WEIGHTS], LABEL, SA.SEED)
+    rows = []
+    for i, w in enumerate(SA.POSITIVE_WEIGHTS):
+        m = _test_measures(MD.predict(BO.load_model(models, i), test, cols))
+        rows.append((int(w), m["recall"], m["precision"], m["f1"], m["roc_auc"], int(m["tp"] + m["fp"])))
     return spark.createDataFrame(rows, "pos_weight int, recall double, precision double, f1 double, "
                                        "roc_auc double, positives_predicted long")
 
@@ -317,23 +293,14 @@ def best_iteration(losses: list[float], patience: int = EARLY_STOPPING_PATIENCE)
 def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset model with early stopping on validation log loss.
 
-    A tenth of the training rows (stratified, seeded) is held for validation.
-    The full tree sequence is fitted once; its validation loss after each tree
-    picks the stopping point, and a refit with that many trees (same seed, so
-    the same first trees) is kept and tested.
+    A tenth of the training rows (stratified, seeded) is held for validation. The loss on
+    them after each tree picks the number of trees that are kept and tested.
     """
     _, _, train, test, cols = _prepared(spark, data_dir)
-    marked = SA.stratified_split(train, LABEL, test_share=VALIDATION_SHARE, seed=SA.SEED)
-    fit_rows = marked.where("split = 'train'").drop("split")
-    valid = marked.where("split = 'test'").drop("split")
-    params = MD.PRESET
-    model = MD.fit_classifier(fit_rows, cols, params, LABEL)
-    # MLlib's logistic loss is twice the log loss (labels in {-1, 1}, margin 2F).
-    losses = [x / 2.0 for x in model.evaluateEachIteration(
-        MD.assemble(valid, cols).withColumn("__label", F.col(LABEL).cast("double")))]
-    keep = best_iteration(losses)
-    kept = MD.fit_classifier(fit_rows, cols, dict(params, n_estimators=keep), LABEL) \
-        if keep < len(losses) else model
-    auc = _test_measures(MD.predict(kept, test, cols))["roc_auc"]
-    return spark.createDataFrame([(keep, float(losses[keep - 1]), float(auc))],
+    marked = SA.stratified_split(train, LABEL, test_share=VALIDATION_SHARE, seed=SA.SEED).withColumn(
+        "valid", (F.col("split") == "test").cast("int"))
+    model = BO.load_model(BO.fit_models(marked, cols, [dict(MD.PRESET, valid=1)], LABEL, SA.SEED, held_col="valid"))
+    keep = best_iteration(model.losses.tolist())
+    auc = _test_measures(MD.predict(model.first(keep), test, cols))["roc_auc"]
+    return spark.createDataFrame([(keep, float(model.losses[keep - 1]), float(auc))],
                                  "trees_used int, validation_log_loss double, test_roc_auc double")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from shiprisk.operators import features as FT
+from shiprisk.operators import metrics as MT
 from shiprisk.operators import model as MD
 from shiprisk.operators import sampling as SA
 from shiprisk.plans import model as jobs
@@ -108,7 +109,27 @@ def test_bundle_round_trip_keeps_predictions(spark, labelled, tmp_path):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
-def test_feature_importance_from_saved_bundle(spark):
-    out = jobs.model_feature_importance(spark, data_dir("sf0.001"), jobs.FitBudget(fit_max_trees=3)).collect()
-    assert [r.feature for r in out] == FT.feature_columns(jobs.labelled(spark, data_dir("sf0.001")))
+def test_feature_importance_from_saved_bundle(spark, labelled):
+    cols = FT.feature_columns(labelled)
+    enc = MD.fit_encoders(labelled)
+    model = MD.fit_classifier(MD.encode(labelled, enc), cols, dict(MD.PRESET, n_estimators=3, min_child_weight=5))
+    MD.save_bundle(spark, jobs.models_root(spark, data_dir("sf0.001")), model, enc, cols)
+    out = jobs.model_feature_importance(spark, data_dir("sf0.001")).collect()
+    assert [r.feature for r in out] == cols
     assert abs(sum(r.importance for r in out) - 1.0) < 1e-6
+
+
+def test_preset_beats_the_given_risk_score(spark):
+    scored = jobs.fit_disruption_classifier(spark, data_dir("sf0.01"))
+    assert scored.where("NOT probability BETWEEN 0 AND 1").count() == 0
+    assert MT.roc_auc(scored.select("label", F.col("probability").alias("score"))).first().roc_auc >= 0.66
+
+
+def test_search_finds_the_candidate_with_the_best_recall(spark, monkeypatch):
+    few = [dict(c, n_estimators=5) for c in MD.draw_candidates()[:4]]
+    monkeypatch.setattr(MD, "draw_candidates", lambda: few)
+    per = {r.candidate: r for r in jobs.cross_validate_candidates(spark, data_dir("sf0.001")).collect()}
+    best = jobs.random_search_cv(spark, data_dir("sf0.001")).first()
+    assert sorted(per) == [0, 1, 2, 3] and all(len(r.fold_recalls) == 3 for r in per.values())
+    assert best.mean_recall == max(r.mean_recall for r in per.values()) == per[best.candidate].mean_recall
+    assert {k: best[k] for k in MD.PARAM_GRID} == few[best.candidate]
