@@ -409,3 +409,78 @@ SELECT f.filter_id, s.origin, s.destination,
 WHERE s.origin IS NOT NULL AND s.destination IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- whole page
+
+KPIS = ("total_shipments", "disruption_rate", "avg_risk_score", "high_risk_shipments")
+
+
+def session_base(shipments: DataFrame, filters: DataFrame) -> DataFrame:
+    """Everything the page needs of the shipments, from one pass over them.
+
+    Counts and risk sums per carrier and origin at four levels of detail: by the number of
+    saved thresholds a score is above, by risk bin, by ship day and by destination.
+    """
+    rows = shipments.select("carrier", "origin", "destination", F.to_date("ship_date").cast("string").alias("day"),
+                            clean_double("risk_score").alias("risk"), disrupted_flag("status").alias("d"))
+    rows = _count_below(rows, "risk", _threshold_cells(filters), "above")
+    in_range, level = in_unit_range(F.col("risk")), lambda panel, x: F.struct(F.lit(panel).alias("panel"), x.alias("x"))
+    levels = F.array(
+        level("kpi", F.coalesce(F.col("above"), F.lit(-1)).cast("string")),
+        level("histogram", F.when(in_range, risk_bin(F.col("risk"))).cast("string")),
+        level("trend", F.col("day")),
+        level("heatmap", F.when(F.col("origin").isNotNull(), F.col("destination"))))
+    return (rows.select("*", F.explode(F.filter(levels, lambda v: v["x"].isNotNull())).alias("level"))
+            .groupBy("carrier", "origin", F.col("level.panel").alias("panel"), F.col("level.x").alias("x"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("dis"), F.sum("risk").alias("risk_sum"),
+                 F.count("risk").alias("risk_n")))
+
+
+def session_panels(base: DataFrame, filters: DataFrame) -> DataFrame:
+    """(filter_id, panel, x, y, value): every figure on the page of every saved selection.
+
+    ``base`` is a stored ``session_base``. A selection that keeps nothing still has its
+    headline figures and all histogram bins; days without shipments have a NULL rate.
+    """
+    ranked = _count_below(filters.withColumn("t", clean_double("risk_threshold")), "t", _threshold_cells(filters), "t_idx")
+    place = lambda panel, x, y: F.struct(F.lit(panel).alias("panel"), x.alias("x"), y.alias("y"))
+    none = F.lit("")
+    places = (F.when(F.col("panel") == "kpi", F.array(place("kpi", none, none), place("carrier", F.col("c.carrier"), none)))
+              .when(F.col("panel") == "heatmap", F.array(place("heatmap", F.col("c.origin"), F.col("x"))))
+              .otherwise(F.array(F.struct("panel", "x", none.alias("y")))))
+    high = F.when((F.col("panel") == "kpi") & (F.col("x").cast("int") > F.col("t_idx")), F.col("n")).otherwise(0)
+    per = (_select(base, ranked).select("f.filter_id", "n", "dis", "risk_sum", "risk_n", high.alias("high"),
+                                        F.explode(places).alias("at"))
+           .where(F.col("at.x").isNotNull()).groupBy("filter_id", "at.panel", "at.x", "at.y")
+           .agg(*[F.sum(c).alias(c) for c in ("n", "dis", "risk_sum", "risk_n", "high")]))
+    of = lambda panel: per.where(F.col("panel") == panel).drop("panel", "y")
+    figure = lambda panel, rows, value: rows.select("filter_id", F.lit(panel).alias("panel"), "x", none.alias("y"),
+                                                    value.cast("double").alias("value"))
+    figures = [F.coalesce("n", F.lit(0)).cast("double"), ratio("dis", "n"), ratio("risk_sum", "risk_n"),
+               F.coalesce("high", F.lit(0)).cast("double")]
+    kpis = filters.select("filter_id").join(of("kpi").drop("x"), "filter_id", "left").select("filter_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("x"), value.alias("v")) for name, value in zip(KPIS, figures)])).alias("kpi"))
+    bins = filters.select("filter_id", F.explode(
+        F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1)).cast("array<string>")).alias("x"))
+    days = of("trend").groupBy("filter_id").agg(F.min(F.to_date("x")).alias("first_day"), F.max(F.to_date("x")).alias("last_day"))
+    days = date_spine(days, ["filter_id"], out="x").withColumn("x", F.col("x").cast("string"))
+    heat = per.where("panel = 'heatmap'").select("filter_id", "panel", "x", "y", ratio("risk_sum", "risk_n").alias("value"))
+    return (figure("kpi", kpis.select("filter_id", "kpi.x", "kpi.v"), F.col("v"))
+            .unionByName(figure("carrier", of("carrier"), ratio("dis", "n")))
+            .unionByName(figure("histogram", bins.join(of("histogram"), ["filter_id", "x"], "left"), F.coalesce("n", F.lit(0))))
+            .unionByName(figure("trend", days.join(of("trend"), ["filter_id", "x"], "left"), ratio("dis", "n")))
+            .unionByName(heat))
+
+
+SESSION_SQL = f"""
+WITH k AS ({BATCH_KPIS_SQL})
+SELECT filter_id, 'kpi' AS panel, 'total_shipments' AS x, '' AS y, CAST(total_shipments AS DOUBLE) AS value FROM k
+UNION ALL SELECT filter_id, 'kpi', 'disruption_rate', '', disruption_rate FROM k
+UNION ALL SELECT filter_id, 'kpi', 'avg_risk_score', '', avg_risk_score FROM k
+UNION ALL SELECT filter_id, 'kpi', 'high_risk_shipments', '', high_risk_shipments FROM k
+UNION ALL SELECT filter_id, 'carrier', carrier, '', disruption_rate FROM ({BATCH_CARRIER_RATES_SQL})
+UNION ALL SELECT filter_id, 'histogram', CAST(bin AS VARCHAR), '', shipments FROM ({BATCH_HISTOGRAMS_SQL})
+UNION ALL SELECT filter_id, 'trend', CAST(ship_date AS VARCHAR), '', rate FROM ({BATCH_TRENDS_SQL})
+UNION ALL SELECT filter_id, 'heatmap', origin, destination, avg_risk FROM ({BATCH_HEATMAPS_SQL})
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiprisk.operators import dashboard
+from shiprisk.session import work_dir
 from shiprisk.sources import tables
 
 #: Selection used by the selection job: two carriers from three origins.
@@ -62,3 +63,11 @@ dashboard_batch_carrier_rates = _batch(dashboard.batch_carrier_rates)
 dashboard_batch_histograms = _batch(dashboard.batch_histograms)
 dashboard_batch_trends = _batch(dashboard.batch_trends)
 dashboard_batch_heatmaps = _batch(dashboard.batch_heatmaps)
+
+
+def dashboard_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the page for every saved selection, all from one stored base."""
+    filters = tables.dashboard_filters(spark, data_dir)
+    path = work_dir(spark, "dashboard_base")
+    dashboard.session_base(tables.shipments(spark, data_dir), filters).write.parquet(path)
+    return dashboard.session_panels(spark.read.parquet(path), filters)

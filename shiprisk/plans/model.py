@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiprisk.operators import boosting as BO
+from shiprisk.operators import drift as DR
 from shiprisk.operators import features as FT
 from shiprisk.operators import metrics as MT
 from shiprisk.operators import model as MD
 from shiprisk.operators import sampling as SA
+from shiprisk.operators.sequence import running_totals
 from shiprisk.plans.features import write_training_features
 from shiprisk.session import checkpoint_dir, work_dir
 from shiprisk.sources import tables
@@ -304,3 +306,50 @@ def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = _test_measures(MD.predict(model.first(keep), test, cols))["roc_auc"]
     return spark.createDataFrame([(keep, float(model.losses[keep - 1]), float(auc))],
                                  "trees_used int, validation_log_loss double, test_roc_auc double")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from the training rows to the open shipments."""
+    path = work_dir(spark, "open_features")
+    open_shipment_features(spark, data_dir).write.parquet(path)
+    known = labelled(spark, data_dir)
+    return DR.drift_report(known, spark.read.parquet(path), FT.feature_columns(known))
+
+
+#: Share of disruptions that flagged shipments are to include.
+TARGET_RECALL = 0.84
+#: Preset with as many trees as early stopping keeps, for jobs that don't fix their number.
+SHORT_PRESET = dict(MD.PRESET, n_estimators=130)
+
+
+def recall_threshold(scored: DataFrame, target: float = TARGET_RECALL) -> float:
+    """Greatest probability at which flagging all rows from it on finds ``target`` of the disrupted rows.
+
+    ``scored`` has ``probability`` and the label. Equal probabilities are counted first and
+    added up over ranges of them, so no task sorts the whole table.
+    """
+    positive = scored.where(F.col(LABEL) == 1).groupBy("probability").agg(F.count(F.lit(1)).alias("n"))
+    total = positive.agg(F.sum("n")).first()[0] or 0
+    reached = running_totals(positive, "probability", ["n"]).where(total - F.col("n_le") + F.col("n") >= target * total)
+    return reached.agg(F.max("probability")).first()[0]
+
+
+def high_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that flags 84 % of disruptions on validation rows, and what it does on the test rows."""
+    _, _, train, test, cols = _prepared(spark, data_dir)
+    marked = SA.stratified_split(train, LABEL)
+    model = MD.fit_classifier(marked.where("split = 'train'"), cols, SHORT_PRESET, LABEL)
+    valid = MD.predict(model, marked.where("split = 'test'"), cols).select(LABEL, "probability").persist()
+    threshold = recall_threshold(valid)
+
+    def counts(scored):
+        flagged = F.col("probability") >= F.lit(threshold)
+        return scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(flagged).alias("flagged"), F.sum(LABEL).alias("pos"),
+                          F.count_if(flagged & (F.col(LABEL) == 1)).alias("hits")).first()
+
+    v, t = counts(valid), counts(MD.predict(model, test, cols))
+    valid.unpersist()
+    share = lambda a, b: float(a / b) if b else None
+    return spark.createDataFrame(
+        [(threshold, share(v.hits, v.pos), share(t.hits, t.pos), share(t.hits, t.flagged), share(t.flagged, t.n))],
+        "threshold double, validation_recall double, test_recall double, test_precision double, flagged_share double")
