@@ -1,4 +1,4 @@
-"""Find benchmark passages in documents, also with changed words, by the short runs of words that stay equal."""
+"""Find benchmark passages in documents, also with changed words, by spaced seeds: a few words at fixed distances that stay equal."""
 
 from __future__ import annotations
 
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from shiprisk.llm.common import pieces
 
-#: Word positions a seed compares. If a fifth of a passage's words are changed, three equal words in a row
-#: are left wherever the changes are, and four in passages of 16 words or more.
-MASKS = ("111", "1111")
-#: Items with fewer words are not searched for.
-_LEAST_WORDS = 7
+#: Seeds by the fewest words of the items they serve. A seed compares the words at its 1s and ignores those at
+#: its 0s. However a fifth of a passage's words are changed, one of its two seeds stays whole somewhere.
+SEEDS = {3: ("111", "1101"), 16: ("110111", "10010111")}
+MASKS = [mask for masks in SEEDS.values() for mask in masks]
 _WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,10 +52,10 @@ class SeedIndex:
         vocabulary: dict[str, int] = {}
         items = [np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in _WORD.findall((t or "").lower())],
                           np.int64) for _, t in rows]
+        served = [max((least for least in SEEDS if len(x) >= least), default=None) for x in items]
         seeds = []
-        for mask in MASKS:
-            own = [len(x) >= _LEAST_WORDS and (len(x) < 16) == (mask == MASKS[0]) for x in items]
-            found = [seed_hashes(x if wanted else x[:0], mask) for x, wanted in zip(items, own)]
+        for least, mask in ((least, mask) for least, masks in SEEDS.items() for mask in masks):
+            found = [seed_hashes(x if own == least else x[:0], mask) for x, own in zip(items, served)]
             owner = np.repeat(np.arange(len(items)), [len(s) for s, _ in found])
             start, key = (np.concatenate([f[i] for f in found + [seed_hashes(np.zeros(0, np.int64), mask)]]) for i in (0, 1))
             order = np.argsort(key, kind="stable")
@@ -115,16 +114,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
 
     A passage counts if ``min_words`` words, or ``min_share`` of a shorter item, are equal at
     the same distance, and at least ``min_share`` of the words between them. Words are
-    compared in lower case without punctuation. Items of fewer than seven words
-    are not searched for. With the default limits, no such passage is missed.
+    compared in lower case without punctuation. Items of one or two words are everyday
+    language and are not searched for. With the default limits, no such passage is missed.
 
     The benchmark is taken in blocks of about ``block_chars`` characters. Each block's
     seeds are sent to all executors and one pass over ``docs`` looks them up, so memory
     stays bounded however many items there are.
 
     Returns (doc_id, item_id, equal_words, first_word, span_words) of the best overlap for
-    each pair. Null and empty texts have none. A repeated row repeats its overlaps, and
-    other columns are ignored.
+    each pair. Null and empty texts have none, very long ones are searched whole. A repeated
+    row repeats its overlaps, and other columns are ignored.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text").distinct()
