@@ -11,9 +11,11 @@ The random search fits 50 candidates on three folds each, with 200 to 800 trees:
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -353,3 +355,45 @@ def high_recall_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(threshold, share(v.hits, v.pos), share(t.hits, t.pos), share(t.hits, t.flagged), share(t.flagged, t.n))],
         "threshold double, validation_recall double, test_recall double, test_precision double, flagged_share double")
+
+
+#: Quarters of a backtest whose models are fitted at the same time.
+BACKTESTS_AT_ONCE = 4
+
+
+def backtest(rows: DataFrame, feature_cols: list[str], start: dt.date, end: dt.date) -> tuple:
+    """Fit on what was loaded before ``start`` and measure on shipments that left from then until ``end``.
+
+    Disrupted training rows weigh as much as the others together, so that a probability above
+    0.5 means likelier disrupted than usual. Without training rows every probability is 0.5.
+    Returns the counts of training, test and disrupted test rows, the ROC AUC of the model and
+    of the upstream risk score, recall and precision.
+    """
+    known = rows.where(F.col("ingested_at") < F.lit(start))
+    later = rows.where((F.col("ship_date") >= F.lit(start)) & (F.col("ship_date") < F.lit(end)))
+    n, disrupted = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(LABEL), F.lit(0))).first()
+    balanced = dict(SHORT_PRESET, scale_pos_weight=(n - disrupted) / disrupted if 0 < disrupted < n else 1)
+    encoders = MD.fit_encoders(known).persist()
+    model = MD.fit_classifier(MD.encode(known, encoders), feature_cols, balanced, LABEL)
+    scored = MD.predict(model, MD.encode(later.withColumn("upstream", F.col("risk_score")), encoders), feature_cols) \
+        .select(F.col(LABEL).alias("label"), "probability", "prediction", "upstream").persist()
+    m = MT.binary_metrics(scored.withColumn("score", F.col("probability")), prediction=F.col("prediction") == 1).first()
+    auc, risk_auc = (MT.roc_auc(scored.select("label", F.col(c).alias("score"))).first()
+                     for c in ("probability", "upstream"))
+    scored.unpersist()
+    encoders.unpersist()
+    tests = auc.positives + auc.negatives
+    return n, tests, auc.positives, auc.roc_auc, risk_auc.roc_auc, float(m.recall), float(m.precision)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forecasts would have done in each past quarter, with a model that knew only earlier loads."""
+    rows = labelled(spark, data_dir)
+    cols = FT.feature_columns(rows)
+    first = F.trunc("ship_date", "quarter")
+    quarters = sorted(r[0] for r in rows.where("ship_date is not null").select(first).distinct().collect())[1:]
+    following = lambda q: dt.date(q.year + q.month // 10, (q.month + 2) % 12 + 1, 1)
+    with ThreadPoolExecutor(BACKTESTS_AT_ONCE) as pool:
+        found = list(pool.map(lambda q: (q, *backtest(rows, cols, q, following(q))), quarters))
+    return spark.createDataFrame(found, "quarter date, train_rows long, test_rows long, test_disrupted long, "
+                                        "roc_auc double, risk_auc double, recall double, precision double")

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -133,3 +134,17 @@ def test_search_finds_the_candidate_with_the_best_recall(spark, monkeypatch):
     assert sorted(per) == [0, 1, 2, 3] and all(len(r.fold_recalls) == 3 for r in per.values())
     assert best.mean_recall == max(r.mean_recall for r in per.values()) == per[best.candidate].mean_recall
     assert {k: best[k] for k in MD.PARAM_GRID} == few[best.candidate]
+
+
+def test_backtest_knows_only_earlier_loads(spark, labelled):
+    cols = FT.feature_columns(labelled)
+    start, end = dt.date(2026, 1, 1), dt.date(2026, 4, 1)
+    found = jobs.backtest(labelled, cols, start, end)
+    early, late = F.col("ingested_at") < F.lit(start), F.col("ship_date").between("2026-01-01", "2026-03-31 23:59:59.999999")
+    counts = labelled.agg(F.count_if(early), F.count_if(late), F.count_if(late & (F.col("disrupted") == 1))).first()
+    assert found[:3] == tuple(counts)
+    assert all(0 <= x <= 1 for x in found[3:]) and found[5] > 0
+    # neither later loads nor the outcomes of the tested quarter reach the model
+    assert jobs.backtest(labelled.where(early | late), cols, start, end) == found
+    untrained = jobs.backtest(labelled.where(late & ~early), cols, start, end)
+    assert untrained[0] == 0 and untrained[3] == 0.5 and untrained[5:] == (0.0, 0.0)
