@@ -118,19 +118,17 @@ class BiGRU:
             g |= {f"W{way}": gw, f"U{way}": gu, f"c{way}": gc}
         return loss, g
 
-    def fit(self, x: np.ndarray, sizes: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 128,
+    def fit(self, x: np.ndarray, sizes: np.ndarray, y: np.ndarray, steps: int, batch: int = 128,
             rate: float = 0.01, seed: int = 0) -> "BiGRU":
-        """Adam over shuffled batches."""
-        r, step = np.random.default_rng(seed), 0
+        """Adam over ``steps`` shuffled batches; the rows are read again and again."""
+        r, order = np.random.default_rng(seed), np.zeros(0, np.int64)
         m, s = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        for _ in range(epochs):
-            order = r.permutation(len(y))
-            for at in range(0, len(y), batch):
-                rows = order[at:at + batch]
-                step += 1
-                for k, g in self.gradients(x[rows], sizes[rows], y[rows])[1].items():
-                    m[k] = 0.9 * m[k] + 0.1 * g
-                    s[k] = 0.999 * s[k] + 0.001 * g * g
-                    self.p[k] = (self.p[k] - rate * (m[k] / (1 - 0.9 ** step))
-                                 / (np.sqrt(s[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
+        for step in range(1, steps + 1):
+            order = order if len(order) else r.permutation(len(y))
+            rows, order = order[:batch], order[batch:]
+            for k, g in self.gradients(x[rows], sizes[rows], y[rows])[1].items():
+                m[k] = 0.9 * m[k] + 0.1 * g
+                s[k] = 0.999 * s[k] + 0.001 * g * g
+                self.p[k] = (self.p[k] - rate * (m[k] / (1 - 0.9 ** step))
+                             / (np.sqrt(s[k] / (1 - 0.999 ** step)) + 1e-8)).astype(np.float32)
         return self

@@ -151,25 +151,37 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(a * self.logits([self.vectors(t) for t in texts]) + b, -30, 30)))
 
 
-def fit_model(texts: list[str | None], labels: list[int], seed: int = 0) -> ToxicityModel:
+def _tables(seen: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> list[HashTable]:
+    """The word and the character table of texts, given the distinct hashes of each."""
+    return [association(*([s[kind] for s, y in zip(seen, labels) if y == label] for label in (1, 0))) for kind in (0, 1)]
+
+
+def fit_model(texts: list[str | None], labels: list[int], seed: int = 0, folds: int = 5,
+              steps: int = 400) -> ToxicityModel:
     """Learn from whole texts with 0/1 labels.
 
     A toxic text is toxic somewhere, so the network learns from each text's most suspect
     window by the word and character tables, and from a random one of each clean text. The
-    scale then fits the greatest window logit of whole texts to their labels.
+    scale then fits the greatest window logit of whole texts to their labels. While the
+    network and the scale learn, the tables for a text come from the other ``folds``, as they
+    do not know the texts to be scored either. ``steps`` counts batches, so that few texts are
+    read as often as it takes.
     """
-    y = np.array(labels, np.float32)
-    seen = {(label, kind): [] for label in (0, 1) for kind in "wc"}
-    for text, label in zip(texts, labels):
+    y, seen = np.array(labels, np.float32), []
+    for text in texts:
         found = [hashes(part) for part in _parts((text or "").lower())] or [(np.zeros(0, np.uint64),) * 4]
-        seen[label, "w"].append(np.unique(np.concatenate([f[0] for f in found])))
-        seen[label, "c"].append(np.unique(np.concatenate([f[2][f[3].astype(bool)] for f in found])))
-    model = ToxicityModel(*(association(seen[1, kind], seen[0, kind]) for kind in "wc"))
+        seen.append((np.unique(np.concatenate([f[0] for f in found])),
+                     np.unique(np.concatenate([f[2][f[3].astype(bool)] for f in found]))))
+    model = ToxicityModel(*_tables(seen, y))
     if len(set(labels)) < 2:
         model.scale = (0.0, 8.0 if len(y) and y[0] else -8.0)
         return model
-    vectors = [model.vectors(t) for t in texts]
     r, x, sizes, target = np.random.default_rng(seed), [], [], []
+    fold = np.empty(len(y), np.int64)
+    for label in (0, 1):
+        fold[y == label] = r.permutation(int((y == label).sum())) % folds
+    others = [ToxicityModel(*_tables([s for s, f in zip(seen, fold) if f != k], y[fold != k])) for k in range(folds)]
+    vectors = [others[k].vectors(t) for k, t in zip(fold, texts)]
     for own, label in zip(vectors, labels):
         starts = window_starts(len(own))
         ends = np.minimum(starts + WINDOW, len(own))
@@ -179,7 +191,7 @@ def fit_model(texts: list[str | None], labels: list[int], seed: int = 0) -> Toxi
             x.append(np.pad(part, ((0, WINDOW - len(part)), (0, 0))))
             sizes.append(len(part))
             target.append(label)
-    model.net.fit(np.array(x, np.float32), np.array(sizes), np.array(target, np.float32))
+    model.net.fit(np.array(x, np.float32), np.array(sizes), np.array(target, np.float32), steps)
     logit = np.concatenate([model.logits(vectors[i:i + 128]) for i in range(0, len(vectors), 128)])
     a, b = 1.0, 0.0
     for _ in range(300):  # one-dimensional logistic regression with a weak prior on a = 1

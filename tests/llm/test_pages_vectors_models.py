@@ -12,7 +12,7 @@ import corpus_pipeline
 from shiprisk.llm.gru import BiGRU
 from shiprisk.llm.style_tree import main_text
 from shiprisk.llm.topk import top_inner_products
-from shiprisk.llm.toxicity import fit_model, learn_toxicity, score_toxicity
+from shiprisk.llm.toxicity import STRIDE, WINDOW, fit_model, learn_toxicity, score_toxicity
 
 
 def test_template_branches_go(spark):
@@ -114,6 +114,24 @@ def test_toxicity_of_unseen_texts(spark, documents):
     assert scores[0] == scores[1] == scores[2] < 0.5 < scores[3] == scores[4]
 
 
+def test_few_labelled_texts_are_enough():
+    model = fit_model(*_texts(300, 3))
+    texts, labels = _texts(200, 4)
+    found = model.scores(texts) >= 0.5
+    assert found[np.array(labels) == 1].mean() > 0.6 and found[np.array(labels) == 0].mean() < 0.05
+
+
+def test_greatest_window_counts():
+    model = fit_model(*_texts(200, 5), steps=20)
+    texts = [*_texts(12, 6)[0], ""]
+    for text, logit in zip(texts, model.logits([model.vectors(t) for t in texts])):
+        x = model.vectors(text)
+        alone = [model.logits([x[at:at + WINDOW]])[0] for at in range(0, max(len(x) - WINDOW, 0) + 1, STRIDE)]
+        if len(x) > WINDOW:
+            alone.append(model.logits([x[-WINDOW:]])[0])
+        assert abs(max(alone) - logit) < 1e-4
+
+
 def test_toxicity_without_labels(spark, documents):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     model = learn_toxicity(documents({1: "a", 2: "b"}), labels)
