@@ -29,14 +29,11 @@ class PieceTokenizer(WordTokenizer):
 
     def __init__(self, model: SentencePieceProcessor, cache_words: int):
         self._model, self._cache_words = model, cache_words
+        self._merge = None
         self.clear()
 
-    def _learn(self, numbers) -> None:
-        words = [numbers.before + word for word in numbers.new]
-        edged = [bool(numbers.before) and (not word or word[0].isspace() or word[-1].isspace()) for word in numbers.new]
-        self._add(self._model.encode([word.removeprefix(" ") for word in words], num_threads=1), np.array(edged, bool))
-        numbers.new = []
-        self._spaced.free = self._exact.free = self._words
+    def _encode(self, strings: list[str]) -> list[list[int]]:
+        return self._model.encode([s.removeprefix(" ") for s in strings], num_threads=1)
 
 
 class Aligner:

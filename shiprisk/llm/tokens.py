@@ -16,6 +16,10 @@ from itertools import chain
 import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Words of visible Latin characters, which have no white space.
+_PLAIN = re.compile("[!-~\u00a1-\u024f]+").fullmatch
+#: Where a byte-level tokenizer splits text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class _Numbers(dict):
@@ -34,8 +38,8 @@ class _Numbers(dict):
 class WordTokenizer:
     """Encodes batches of texts exactly as the tokenizer file does, word by word.
 
-    ``ranks`` may name the same vocabulary as a rank file. Words of Latin letters are then
-    merged by it, in half the time.
+    ``ranks`` may name the same vocabulary as a rank file. Latin words are then merged by it,
+    many at a time.
     """
 
     def __init__(self, path: str, ranks: str | None = None, cache_words: int = 1_000_000):
@@ -50,7 +54,8 @@ class WordTokenizer:
 
             with open(ranks, "rb") as lines:
                 table = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-            self._merge = Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={}).encode_ordinary
+            self._merge = Encoding("words", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+            self._line_feed = table[b"\n"]
         self._cache_words = cache_words
         self.clear()
 
@@ -94,43 +99,45 @@ class WordTokenizer:
 
     def _learn(self, numbers: _Numbers) -> None:
         """Encode the words that were looked up for the first time."""
-        strings, tails, edged = [], [], []
-        for word in numbers.new:
-            # a mark after a letter is always a token sequence of its own
-            cut = word[-1:] in (".", ",") and len(word) > 1 and word[-2] < "\u0250" and word[-2].isalpha()
-            strings.append(numbers.before + (word[:-1] if cut else word))
-            tails.append(word[-1] if cut else "")
-            edged.append(bool(numbers.before) and (not word or word[0].isspace() or word[-1].isspace()))
-        encoded = self._encode({*strings, *tails})
-        self._add([encoded[string] + encoded[tail] if tail else encoded[string]
-                   for string, tail in zip(strings, tails)], np.array(edged, bool))
-        numbers.new = []
-        self._spaced.free = self._exact.free = self._words
-
-    def _encode(self, strings: set[str]) -> dict[str, list[int]]:
-        merge, out, others = self._merge, {}, []
-        for s in strings:
-            if merge and s[1:].isalpha() and s[0] == " " and max(s) < "\u0250":
-                out[s] = merge(s)
-            else:
-                others.append(s)
-        if others:
-            out.update(zip(others, [e.ids for e in self._tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
-        return out
-
-    def _add(self, ids: list[list[int]], edged: np.ndarray) -> None:
-        """Append the token ids of new words to the pool."""
+        new, before = numbers.new, numbers.before
+        plain = np.fromiter((self._merge is not None and _PLAIN(w) is not None for w in new), bool, len(new))
+        if plain.any():
+            lines = "".join(f"{before}{w}\n" for w, own in zip(new, plain) if own)
+            ids = self._merge.encode_to_numpy(lines, disallowed_special=())
+            ends = np.flatnonzero(ids == self._line_feed)
+            self._add(ids[ids != self._line_feed], np.diff(ends, prepend=-1) - 1, np.flatnonzero(plain))
+        if not plain.all():
+            others = [w for w, own in zip(new, plain) if not own]
+            self._add_lists(self._encode([before + w for w in others]), others, before, np.flatnonzero(~plain))
+        self._close(numbers)
+
+    def _encode(self, strings: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def _add_lists(self, ids: list[list[int]], words: list[str], before: str, places: np.ndarray) -> None:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        n, end = self._words + len(ids), self._used + int(lengths.sum())
+        self._add(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths, places)
+        edged = [bool(before) and (not w or w[0].isspace() or w[-1].isspace()) for w in words]
+        self._lengths[self._words + places[np.array(edged, bool)]] = -1
+
+    def _add(self, ids: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> None:
+        """Append token ids to the pool; ``places`` numbers their words among the new ones."""
+        n, end = self._words + int(places.max(initial=-1)) + 1, self._used + len(ids)
         while n > len(self._starts):
             self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
             self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
         while end > len(self._pool):
             self._pool = np.concatenate([self._pool, np.zeros_like(self._pool)])
-        self._pool[self._used:end] = np.fromiter(chain.from_iterable(ids), np.uint32, end - self._used)
-        self._starts[self._words:n] = self._used + np.cumsum(lengths) - lengths
-        self._lengths[self._words:n] = np.where(edged, -1, lengths)
-        self._words, self._used = n, end
+        self._pool[self._used:end] = ids
+        self._starts[self._words + places] = self._used + np.cumsum(lengths) - lengths
+        self._lengths[self._words + places] = lengths
+        self._used = end
+
+    def _close(self, numbers: _Numbers) -> None:
+        """Go on numbering after the new words."""
+        self._words += len(numbers.new)
+        numbers.new = []
+        self._spaced.free = self._exact.free = self._words
 
 
 @cache

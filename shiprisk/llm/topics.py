@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,37 @@ from shiprisk.llm.common import pieces
 _BUCKETS, _BLOCK = 1 << 20, 1 << 14
 
 
+def _buckets(words: pa.StringArray) -> np.ndarray:
+    """The bucket of each word: a polynomial hash of its bytes, taken as a difference of running sums."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    ends = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1, words.offset * 4).astype(np.int64)
+    data = np.frombuffer(words.buffers()[2], np.uint8, ends[-1])[ends[0]:]
+    ends -= ends[0]
+    total = np.zeros(len(data) + 1, np.uint64)
+    power, inverse = _powers(1 << int(len(data)).bit_length())
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=total[1:])
+    mixed = (total[ends[1:]] - total[ends[:-1]]) * inverse[ends[:-1]]
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - _BUCKETS.bit_length() + 1)).astype(np.int64)
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x5851F42D4C957F2D
+    full = lambda x: np.multiply.accumulate(np.concatenate([[1], np.full(n - 1, x, np.uint64)]).astype(np.uint64))
+    return full(base), full(pow(base, -1, 1 << 64))
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, bucket and count of each distinct word of each text, by document."""
     lists = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
     coded = pc.list_flatten(lists).dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    bucket = np.fromiter((xxhash.xxh3_64_intdigest(w) % _BUCKETS for w in words), np.int64, len(words))
+    size = max(len(coded.dictionary), 1)
     doc = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    key, count = np.unique(doc * max(len(words), 1) + coded.indices.to_numpy(zero_copy_only=False), return_counts=True)
-    return key // max(len(words), 1), bucket[key % max(len(words), 1)], count
+    key, count = np.unique(doc * size + coded.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    return key // size, _buckets(coded.dictionary)[key % size], count
 
 
 def document_counts(docs: DataFrame) -> np.ndarray:
@@ -79,7 +102,7 @@ def gather_related(docs: DataFrame, least_chars: int) -> DataFrame:
 
     A word tells much if it is frequent in the document and rare in the table, but not
     unique. Tasks get equal shares of the documents, by bounds taken from a sample of about
-    500 for each task, so the documents of a frequent word fill several tasks.
+    100 for each task, so the documents of a frequent word fill several tasks.
     No more tasks are made than have ``least_chars`` characters each; a table for one task keeps its order.
     """
     spark = docs.sparkSession
@@ -105,7 +128,7 @@ def gather_related(docs: DataFrame, least_chars: int) -> DataFrame:
                                                      ["doc_id", "text", "place", "task"])
         return run
 
-    some = docs.sample(min(1.0, 500 * tasks / size), seed=1).mapInArrow(placed(None), "place long").toArrow()
+    some = docs.sample(min(1.0, 100 * tasks / size), seed=1).mapInArrow(placed(None), "place long").toArrow()
     sample = np.sort(some.column(0).to_numpy())
     bounds = sample[np.arange(1, tasks) * len(sample) // tasks] if len(sample) else sample
     return (docs.mapInArrow(placed(bounds), "doc_id long, text string, place long, task int")
