@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shiprisk.llm.common import pieces, saved
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z))""", re.S)
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no text of the page.
-_RAW = frozenset("script style noscript template textarea title iframe svg select button object head".split())
+_RAW = frozenset("script style noscript template textarea title iframe svg select button label legend object head".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open one of the same kind.
 _SIBLINGS = frozenset("p li dt dd tr td th option".split())
@@ -29,6 +29,14 @@ _TEMPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe widget".split())
+#: Names of adverts, which also stand inside lines, and of what readers write.
+_ADVERTS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_READERS = frozenset("comment comments disqus replies responses".split())
+#: Words in names that only tell an element's place or form.
+_PLACES = frozenset("area bar block bottom box container inner item left list outer panel right section slot top unit wrap "
+                    "wrapper".split())
+#: A form with less text than this is a form; with more, it is around the page's text.
+_FORM_CHARS = 200
 
 
 class _Element:
@@ -43,9 +51,17 @@ class _Element:
         self.article = around if around and (around.tag or not self.holds_article) else self
 
 
-def _prior(tag: str, above: float) -> float:
-    """What the elements around a branch say of it: more in an article, less than nothing in template elements."""
-    if above < 0 or tag in _TEMPLATE_TAGS:
+def _named(classes: list[str], names: frozenset[str]) -> bool:
+    """Whether a class or id is made of ``names`` alone, but for words that tell its place."""
+    return any(words and words <= names for words in (set(re.findall("[a-z]+", c)) - _PLACES for c in classes))
+
+
+def _prior(tag: str, classes: list[str], above: float) -> float:
+    """What the elements around a branch say of it: more in an article, less than nothing in template elements.
+
+    What readers write differs from page to page as the page's own text does, so its name decides.
+    """
+    if above < 0 or tag in _TEMPLATE_TAGS or tag not in ("html", "body", "main") and _named(classes, _READERS):
         return -1.0
     return 0.44 if above == 0.44 or tag in ("article", "main") else 0.4
 
@@ -56,27 +72,32 @@ def _doubt(tag: str, classes: list[str]) -> float:
     A name of template words alone (``sidebar``) says more than one that also has other
     words (``has-sidebar``), which often tells a state of the page.
     """
-    doubt = 0.48 if tag == "header" else 0.3 if tag == "form" else 0.0
-    for name in classes:
-        words = set(re.findall("[a-z]+", name))
-        if not _TEMPLATE_NAMES.isdisjoint(words):
-            doubt = max(doubt, 0.48 if words <= _TEMPLATE_NAMES else 0.3)
-    return doubt
+    if tag == "header" or _named(classes, _TEMPLATE_NAMES):
+        return 0.48
+    return 0.3 if tag == "form" or not _TEMPLATE_NAMES.isdisjoint(re.findall("[a-z]+", " ".join(classes))) else 0.0
+
+
+def _classes(attributes: str) -> list[str]:
+    found = _NAMES.findall(attributes) if "=" in attributes else []
+    return [c for names in found for c in "".join(names).lower().split()]
 
 
 def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
     """Blocks of text with their element's path, in page order, and all block elements.
 
     A path names the elements from the root, with classes. Unclosed and stray tags are
-    taken as browsers take them: a paragraph ends where the next block begins.
+    taken as browsers take them: a paragraph ends where the next block begins. Adverts inside
+    a line are left out of it.
     """
     page = page or ""
     root = _Element("", "", 0.4)
     stack, done, blocks, held, at = [root], [root], [], [], 0
+    inside: list[tuple[str, int | None]] = []  # open elements of the line, and where adverts among them began
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split()) if held else ""
         held.clear()
+        inside.clear()
         if text:
             blocks.append((stack[-1].path, text))
             for element in stack:
@@ -95,6 +116,14 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
         if name in _INLINE:
             if name == "br":
                 held.append(" ")
+            elif tag[1]:
+                last = next((i for i in range(len(inside) - 1, -1, -1) if inside[i][0] == name), len(inside))
+                for _, start in inside[last:last + 1]:
+                    if start is not None:
+                        del held[start:]
+                del inside[last:]
+            elif name not in _VOID:
+                inside.append((name, len(held) if _named(_classes(tag[3]), _ADVERTS) else None))
             continue
         if name in _RAW and not tag[1] and name != "head":
             close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
@@ -111,12 +140,11 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
             stack.pop()
         if name in _VOID:
             continue
-        attributes = _NAMES.findall(tag[3]) if "=" in tag[3] else []
-        classes = [c for names in attributes for c in "".join(names).lower().split()]
+        classes = _classes(tag[3])
         above = stack[-1]
         path = f"{above.path}/{'.'.join([name, *classes])}"
         above.shape.append(name)
-        stack.append(_Element(name, path, _prior(name, above.prior), _doubt(name, classes), above.article))
+        stack.append(_Element(name, path, _prior(name, classes, above.prior), _doubt(name, classes), above.article))
         done.append(stack[-1])
         if stack[-1].holds_article:
             for element in stack:
@@ -125,6 +153,9 @@ def parse(page: str | None) -> tuple[list[tuple[str, str]], list[_Element]]:
             for element in stack:
                 element.doubt = 0.0
     flush()
+    for element in done:
+        if element.tag == "form" and element.doubt and sum(map(len, element.text)) < _FORM_CHARS:
+            element.doubt = 0.48
     return blocks, done
 
 

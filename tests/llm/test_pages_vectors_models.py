@@ -54,6 +54,28 @@ def test_what_pages_show_outvotes_their_class_names(spark):
         i: f"Title {i % 100}\nText {i % 100}" if i < 200 else "Same text" for i, _, _ in rows}
 
 
+def test_template_on_sites_with_one_page(spark):
+    # pages made up for the test
+    pages = {
+        "<h1>T</h1><p alt=it's>One</p><p title='a > b'>Two</p>": "T\nOne\nTwo",
+        "<h1>T</h1><p>Text</p><form><label for=m>Your mail</label><p>Write to us</p><input id=m></form>": "T\nText",
+        "<form id=page><div><h2>T</h2><p>" + "Text. " * 50 + "</p></div></form>": "T\n" + ("Text. " * 50).strip(),
+        "<h1>T</h1><p>One <span class='ad'>Buy <span>now</span></span>two <span class=x>three</span></p>": "T\nOne two three",
+        "<h1>T</h1><p>Text</p><div class='promo-box'>Buy now</div>": "T\nText",
+        "<main><h1>T</h1><p>Text</p><section id='responses'><article class=comment>Nice</article></section></main>": "T\nText"}
+    rows = [(i, f"https://{i}.example/", page) for i, page in enumerate(pages)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(pages.values()))
+
+
+def test_comments_go_though_they_differ(spark):
+    # pages made up for the test
+    page = "<body><article><h1>Title {0}</h1><p>Text {0}</p></article><div class='comments'>{1}</div></body>"
+    rows = [(i, "https://a.example/", page.format(i, f"<p>Nice {i}</p>" * (i % 5 + 1))) for i in range(20)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\nText {i}" for i in range(20)}
+
+
 def test_top_inner_products_are_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, r.normal(size=12).tolist()) for i in range(300)] + [(i, rows_) for i, rows_ in (
