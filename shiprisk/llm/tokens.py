@@ -16,8 +16,9 @@ from itertools import chain
 import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-#: Words of visible Latin characters, which have no white space.
-_PLAIN = re.compile("[!-~\u00a1-\u024f]+").fullmatch
+_PLAIN = re.compile(r"\S+").fullmatch
+#: The rank file's pattern matcher gives up on white space of a million characters; longer strings than this avoid it.
+_MOST_CHARS = 100_000
 #: Where a byte-level tokenizer splits text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -38,8 +39,8 @@ class _Numbers(dict):
 class WordTokenizer:
     """Encodes batches of texts exactly as the tokenizer file does, word by word.
 
-    ``ranks`` may name the same vocabulary as a rank file. Latin words are then merged by it,
-    many at a time.
+    ``ranks`` may name the same vocabulary as a rank file. Words are then merged by it, many
+    at a time, which is quicker.
     """
 
     def __init__(self, path: str, ranks: str | None = None, cache_words: int = 1_000_000):
@@ -112,6 +113,8 @@ class WordTokenizer:
         self._close(numbers)
 
     def _encode(self, strings: list[str]) -> list[list[int]]:
+        if self._merge and max(map(len, strings)) < _MOST_CHARS:
+            return [self._merge.encode_ordinary(s) for s in strings]
         return [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
     def _add_lists(self, ids: list[list[int]], words: list[str], before: str, places: np.ndarray) -> None:
