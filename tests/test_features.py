@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,17 @@ def test_feature_column_list(spark):
 
 
 
+def test_build_features_shuffles_whole_rows_twice(spark):
+    """Once per supplier and once per carrier, also when no join side is small enough to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.build_features(spark, data_dir("sf0.001"))._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*weight_kg", plan)) == 2
+
 
 def test_training_features_written_and_labelled(spark):
     folder = data_dir("sf0.01")
