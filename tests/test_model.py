@@ -40,6 +40,14 @@ def test_split_is_exact_stratified_and_partition_free(spark, labelled):
     assert diff == 0
 
 
+def test_splits_need_no_rank_of_every_row(spark, labelled, monkeypatch):
+    """Only the bucket that holds the cut is ranked, also when copies of one row lie across it."""
+    monkeypatch.delattr(SA, "row_positions")
+    copies = labelled.limit(1).crossJoin(spark.range(1000)).drop("id")
+    for split in (SA.stratified_split, SA.time_ordered_holdout):
+        assert split(copies).where("split = 'test'").count() == 200
+
+
 def test_folds_balanced_per_label(spark, labelled):
     train = SA.stratified_split(labelled).where("split = 'train'").drop("split")
     folds = SA.stratified_folds(train)
