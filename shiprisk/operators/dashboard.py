@@ -219,7 +219,8 @@ def _select(compact: DataFrame, filters: DataFrame) -> DataFrame:
 
     A selection has one key per listed carrier and origin, or ``*`` where it has
     no list. A row has its own values and ``*`` as keys, so that each selection
-    meets it once and the join is on equal keys.
+    meets it once and the join is on equal keys. Both sides are shuffled: compact rows
+    take little room in a file, but four times as many in memory would be too much to broadcast.
     """
     def listed(values: str) -> Column:
         named = F.transform(F.array_distinct(values), lambda v: F.concat(F.lit("="), v))
@@ -232,7 +233,7 @@ def _select(compact: DataFrame, filters: DataFrame) -> DataFrame:
          .select("*", listed("origins").alias("origin_key")).drop("carriers", "origins"))
     c = (compact.select("*", own("carrier").alias("carrier_key"))
          .select("*", own("origin").alias("origin_key")))
-    return c.alias("c").join(f.alias("f"), ["carrier_key", "origin_key"])
+    return c.alias("c").join(f.alias("f").hint("merge"), ["carrier_key", "origin_key"])
 
 
 def _threshold_cell(value: Column) -> Column:

@@ -73,3 +73,12 @@ def test_twenty_thousand_selections(spark):
     for i in (0, 1, 2, 3, 9_999, 10_000, 19_999):
         chosen = D.filter_shipments(s, ["Polar Parcel"] if i % 2 else None, ["CN", "VN"] if i % 3 else None)
         assert_rows_equal([found[i]], D.kpi_summary(chosen, i / 20000).collect())
+
+
+def test_selections_do_not_broadcast_the_compact_table(spark):
+    """It is small as a file, but not with its rows copied in memory."""
+    compact = spark.createDataFrame([("A", "US", 1)], "carrier string, origin string, n int")
+    filters = spark.createDataFrame([(1, ["A"], None)], "filter_id int, carriers array<string>, origins array<string>")
+    selected = D._select(compact, filters)
+    assert "BroadcastExchange" not in selected._jdf.queryExecution().executedPlan().toString()
+    assert [(r.filter_id, r.n) for r in selected.collect()] == [(1, 1)]
