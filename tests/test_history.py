@@ -8,6 +8,7 @@ from helpers import assert_matches_sql, data_dir
 from shiprisk.operators import alerts, dashboard, history, unify
 from shiprisk.plans import dashboard as dashboard_jobs
 from shiprisk.plans import history as jobs
+from shiprisk.sources import tables
 
 CASES = [
     (jobs.shipment_status_history, history.STATUS_HISTORY_SQL),
@@ -63,3 +64,10 @@ def test_a_page_of_an_empty_selection(spark):
     assert sorted(r.panel for r in rows) == ["histogram"] * 50 + ["kpi"] * 4
     assert {r.x: r.value for r in rows if r.panel == "kpi"} == {
         "total_shipments": 0, "disruption_rate": None, "avg_risk_score": None, "high_risk_shipments": 0}
+
+
+def test_known_outcome_rates_shuffles_three_times(spark):
+    """By shipment, by group and period, and by shipment again; the raw table is read in one pass."""
+    rates = history.known_outcome_rates(tables.shipments(spark, data_dir("sf0.001")))
+    plan = rates._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and plan.count("FileScan") == 1
