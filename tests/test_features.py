@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, assert_rows_equal, data_dir, duck
 from shiprisk.operators import features as FT
+from shiprisk.operators import sequence
 from shiprisk.plans import features as jobs
 from shiprisk.sources import tables
 
@@ -112,3 +113,13 @@ def test_rolling_risk_blocks_smaller_than_frame(spark):
         "shipment_id", "carrier", "ship_date", "ingested_at",
         "rolling_7d_risk_mean", "rolling_7d_risk_std", "rolling_30d_risk_mean", "rolling_30d_risk_std")
     assert_matches_sql(out, FT.ROLLING_RISK_SQL, data_dir("sf0.001"))
+
+
+def test_features_of_large_tables_come_in_more_pieces(spark, monkeypatch):
+    """The rows that a task sorts stay few however large the table is, and the features are the same."""
+    s, r = tables.shipments(spark, data_dir("sf0.001")), tables.supplier_reports(spark, data_dir("sf0.001"))
+    whole = FT.build_features(s, r).collect()
+    monkeypatch.setattr(sequence, "TASK_ROWS", 50)
+    small = FT.build_features(s, r, block_rows=40)
+    assert small.rdd.getNumPartitions() >= s.count() / 50
+    assert_rows_equal(small.collect(), whole)
