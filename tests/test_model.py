@@ -57,6 +57,13 @@ def test_folds_balanced_per_label(spark, labelled):
         assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
 
 
+def test_folds_need_no_rank_of_every_row(spark, labelled, monkeypatch):
+    """Only the buckets in which a fold ends are ranked, also when copies of one row lie across the ends."""
+    monkeypatch.delattr(SA, "row_positions")
+    copies = labelled.limit(1).crossJoin(spark.range(1000)).drop("id")
+    assert sorted(r[1] for r in SA.stratified_folds(copies).groupBy("fold").count().collect()) == [333, 333, 334]
+
+
 def test_time_holdout_takes_latest_fifth(spark, labelled):
     out = SA.time_ordered_holdout(labelled)
     n = labelled.count()
