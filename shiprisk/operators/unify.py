@@ -58,7 +58,8 @@ UNIFIED_SHIPMENTS_SQL = "WITH s AS (" + UPSERT_SHIPMENT_STATE_SQL + "), u AS ("
           GROUP BY 1, 2) GROUP BY 1, 2
 )
 SELECT s.shipment_id, o.spelling AS origin, d.spelling AS destination, a.spelling AS carrier, s.ship_date, s.expected_delivery,
-       s.weight_kg, t.spelling AS status, CASE WHEN s.risk_score BETWEEN 0 AND 1 THEN s.risk_score END AS risk_score,
+       s.weight_kg, t.spelling AS status, CASE WHEN s.risk_score BETWEEN 0 AND 1 AND NOT isnan(s.risk_score) THEN s.risk_score END
+           AS risk_score,
        s.ingested_at, s.supplier_id, u.supplier_name, u.region
 FROM s LEFT JOIN c o ON o.name = 'origin' AND o.key = lower(trim(s.origin, ' '))
 LEFT JOIN c d ON d.name = 'destination' AND d.key = lower(trim(s.destination, ' '))
