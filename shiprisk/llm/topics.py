@@ -37,7 +37,7 @@ def _buckets(words: pa.StringArray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
     base = 0x5851F42D4C957F2D
-    full = lambda x: np.multiply.accumulate(np.concatenate([[1], np.full(n - 1, x, np.uint64)]).astype(np.uint64))
+    full = lambda x: np.multiply.accumulate(np.append(np.ones(1, np.uint64), np.full(n - 1, x, np.uint64)))
     return full(base), full(pow(base, -1, 1 << 64))
 
 
