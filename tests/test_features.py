@@ -1,4 +1,6 @@
+import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +125,22 @@ def test_features_of_large_tables_come_in_more_pieces(spark, monkeypatch):
     small = FT.build_features(s, r, block_rows=40)
     assert small.rdd.getNumPartitions() >= s.count() / 50
     assert_rows_equal(small.collect(), whole)
+
+
+def test_training_features_leave_no_rows_in_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        paths = [files.apply(i).getPath() for i in range(files.size())]
+        return {p: os.path.getsize(p) for p in paths if os.path.basename(p).startswith("shuffle_") and os.path.exists(p)}
+
+    before = shuffled()
+    path = jobs.write_training_features(spark, data_dir("sf0.01"))
+    written = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    for _ in range(20):  # files are removed in the background
+        left = sum(size for p, size in shuffled().items() if p not in before)
+        if left < written / 2:
+            break
+        time.sleep(0.5)
+    assert left < written / 2
