@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from helpers import data_dir
+from helpers import assert_rows_equal, data_dir
 from shiprisk.operators.drift import drift_report
 from shiprisk.plans import model as jobs
 
@@ -23,6 +23,15 @@ def test_drift_equals_a_comparison_at_every_value(spark):
     assert {(r.drift, r.unseen_share) for r in drift_report(a, b.limit(0), ["x", "word"]).collect()} == {(None, None)}
 
 
+def test_drift_job_builds_features_once(spark, monkeypatch):
+    folder, built, build = data_dir("sf0.001"), [], jobs.FT.build_features
+    known, still_open = jobs.labelled(spark, folder), jobs.open_shipment_features(spark, folder)
+    expected = drift_report(known, still_open, jobs.FT.feature_columns(known)).collect()
+    monkeypatch.setattr(jobs.FT, "build_features", lambda *a, **k: built.append(1) or build(*a, **k))
+    assert_rows_equal(jobs.feature_drift_report(spark, folder).collect(), expected)
+    assert len(built) == 1
+
+
 def test_recall_threshold_is_the_greatest(spark):
     draw = random.Random(5)
     rows = [(int(draw.random() < 0.3), round(draw.random(), 2)) for _ in range(500)]
