@@ -144,3 +144,24 @@ def test_training_features_leave_no_rows_in_shuffle_files(spark):
             break
         time.sleep(0.5)
     assert left < written / 2
+
+
+def test_features_built_in_parts_equal_those_built_at_once(spark):
+    """Frames, lags and exact copies reach over the borders between parts; some rows lack a key or ship time."""
+    import datetime as dt
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * n)
+    rows = [(f"SH-{i * 37 % 101}", "US", "DE", "ABC"[i * i % 3] if i % 11 else None, day(i // 3) if i % 29 else None,
+             day(i // 3 + 9), float(i % 7), "DISRUPTED" if i % 5 == 0 else "DELIVERED", i * 13 % 97 / 97 if i % 8 else None,
+             day(i), f"S{i % 4}" if i % 13 else None) for i in range(240)]
+    rows += rows[::6]
+    schema = ("shipment_id string, origin string, destination string, carrier string, ship_date timestamp_ntz, "
+              "expected_delivery timestamp_ntz, weight_kg double, status string, risk_score double, "
+              "ingested_at timestamp_ntz, supplier_id string")
+    shipments = spark.createDataFrame(rows, schema)
+    reports = spark.createDataFrame(
+        [(f"S{i % 3}", day(11 * i), i / 40, i / 90, 5.0, day(11 * i + 1)) for i in range(10)],
+        "supplier_id string, report_date timestamp_ntz, on_time_rate double, defect_rate double, "
+        "avg_lead_time_days double, ingested_at timestamp_ntz")
+    parts = [p.collect() for p in FT.build_features_in_parts(shipments, reports, parts=3, part_rows=50)]
+    assert len(parts) == 3 and max(map(len, parts)) < 140
+    assert_rows_equal([r for p in parts for r in p], FT.build_features(shipments, reports).collect(), tol=0)
